@@ -55,7 +55,7 @@ def duck():
 
 
 def _normalise(value):
-    if value is None:
+    if value is None or value is pd.NaT:
         return None
     if isinstance(value, float):
         if math.isnan(value):
@@ -63,6 +63,8 @@ def _normalise(value):
         return round(value, 6)
     if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
         value = value.tolist()
+    if isinstance(value, dict):
+        return tuple(_normalise(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_normalise(v) for v in value)
     if isinstance(value, pd.Timestamp):

@@ -17,8 +17,17 @@ from commitlens.functions.dates import ESTABLISHED_CUTOFF_DAY, date_of
 
 
 def is_valid_user() -> Column:
-    """Type exactly 'User' and not flagged; a NULL type or flag fails."""
-    return F.coalesce((F.col("type") == F.lit("User")) & (F.col("is_suspicious") == F.lit(False)), F.lit(False))
+    """Filter for genuine users: type exactly 'User' and flag false.
+
+    A NULL type or flag makes the predicate NULL, which a filter drops. Kept
+    as two plain comparisons so both reach the Parquet scan as pushed filters.
+    """
+    return (F.col("type") == F.lit("User")) & (F.col("is_suspicious") == F.lit(False))
+
+
+def valid_user_flag() -> Column:
+    """The same test as a non-NULL boolean column (false when either field is NULL)."""
+    return F.coalesce(is_valid_user(), F.lit(False))
 
 
 def distinct_records(df: DataFrame, *columns: Column | str) -> DataFrame:

@@ -7,7 +7,7 @@ before the dedup shuffle; only the reduced arrays travel.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commitlens.functions.arrays import clip_tokens, count_elements, date_tokens, day_offsets
@@ -56,13 +56,15 @@ def activity_totals(accounts: DataFrame, threshold: int = 100) -> DataFrame:
 
 
 def curve_users(accounts: DataFrame, threshold: int | None = None, cutoff: str = ESTABLISHED_CUTOFF_DAY,
-                start: str = FIRST_GIT_COMMIT_DAY, end: str = CURVE_END_DAY) -> DataFrame:
+                start: str = FIRST_GIT_COMMIT_DAY, end: str = CURVE_END_DAY, drop_empty: bool = True) -> DataFrame:
     """Users of an activity curve with the day offsets of their kept commits.
 
     Valid users signed up before ``cutoff`` (and with at least ``threshold``
     followers when given); a commit is kept when the date token of its
-    generate_at lies in [start, end) as text and reads as a real date; users
-    left with no kept commit are dropped. Offsets may be negative.
+    generate_at lies in [start, end) as text and reads as a real date. Users
+    left with no kept commit are dropped, unless ``drop_empty`` is false (then
+    their offsets are empty and a consumer that explodes them ignores them).
+    Offsets may be negative.
     """
     signup = signup_date("created_at")
     kept = clip_tokens(date_tokens(F.col("commit_list.generate_at")), start, end)
@@ -70,26 +72,42 @@ def curve_users(accounts: DataFrame, threshold: int | None = None, cutoff: str =
                         day_offsets(signup, kept).alias("offsets"))
     if threshold is not None:
         users = users.where(F.col("followers") >= threshold)
-    return (users.where((F.col("signup_date") < F.to_date(F.lit(cutoff))) & (F.size("offsets") > 0))
-            .select("id", "signup_date", "offsets"))
+    users = users.where(F.col("signup_date") < F.to_date(F.lit(cutoff)))
+    if drop_empty:
+        users = users.where(F.size("offsets") > 0)
+    return users.select("id", "signup_date", "offsets")
 
 
-def curve_from_users(users: DataFrame) -> DataFrame:
-    """Commits per day offset, with the cohort size on every row."""
-    n_users = users.agg(F.count(F.lit(1)).cast("bigint")).scalar()
-    return (users.select(F.explode("offsets").alias("commit_days_since"))
-            .groupBy("commit_days_since").agg(F.count(F.lit(1)).alias("n_commits"))
-            .select(F.col("commit_days_since").cast("int"), "n_commits", n_users.alias("n_users")))
+def _offsets_with_marker() -> Column:
+    """A user's offsets plus one NULL that marks the user, when it kept any commit."""
+    marker = F.when(F.size("offsets") > 0, F.array(F.lit(None).cast("int"))).otherwise(F.array().cast("array<int>"))
+    return F.concat(F.col("offsets"), marker)
+
+
+def curve_from_users(users: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Commits per day offset, with the cohort size on every row, in one pass.
+
+    The NULL markers form one extra group whose count is the number of users;
+    it is spread over the curve's rows with a window over the aggregated
+    curve, which has at most one row per day offset (bounded by the calendar
+    span of the commit window), and then dropped.
+    """
+    keys = by or []
+    counts = (users.select(*keys, F.explode(_offsets_with_marker()).alias("commit_days_since"))
+              .groupBy(*keys, "commit_days_since").agg(F.count(F.lit(1)).alias("n_commits")))
+    size = F.max(F.when(F.col("commit_days_since").isNull(), F.col("n_commits"))).over(Window.partitionBy(*keys))
+    return (counts.withColumn("n_users", size).where(F.col("commit_days_since").isNotNull())
+            .select(*keys, F.col("commit_days_since").cast("int"), "n_commits", F.col("n_users").cast("bigint")))
 
 
 def commit_curve(accounts: DataFrame) -> DataFrame:
     """Commits by days since sign-up for all established valid users."""
-    return curve_from_users(curve_users(accounts))
+    return curve_from_users(curve_users(accounts, drop_empty=False))
 
 
 def popular_commit_curve(accounts: DataFrame, threshold: int = 100) -> DataFrame:
     """Commits by days since sign-up for established valid users with >= ``threshold`` followers."""
-    return curve_from_users(curve_users(accounts, threshold=threshold))
+    return curve_from_users(curve_users(accounts, threshold=threshold, drop_empty=False))
 
 
 def commit_day_offsets(accounts: DataFrame) -> DataFrame:
@@ -107,13 +125,8 @@ def commit_day_histograms(accounts: DataFrame) -> DataFrame:
 
 def signup_year_curves(accounts: DataFrame) -> DataFrame:
     """The all-users curve split by sign-up year, each year with its own cohort size."""
-    users = curve_users(accounts).withColumn("signup_year", F.year("signup_date"))
-    sizes = users.groupBy("signup_year").agg(F.count(F.lit(1)).alias("n_users"))
-    counts = (users.select("signup_year", F.explode("offsets").alias("commit_days_since"))
-              .groupBy("signup_year", "commit_days_since").agg(F.count(F.lit(1)).alias("n_commits")))
-    # One row per sign-up year before the cutoff: a table bounded by the calendar.
-    return counts.join(F.broadcast(sizes), "signup_year").select(
-        F.col("signup_year").cast("int"), F.col("commit_days_since").cast("int"), "n_commits", "n_users")
+    users = curve_users(accounts, drop_empty=False).withColumn("signup_year", F.year("signup_date").cast("int"))
+    return curve_from_users(users, by=["signup_year"])
 
 
 def cohort_curve_comparison(curves: dict[str, DataFrame], min_days: int = 10, max_days: int = 365) -> DataFrame:

@@ -143,11 +143,13 @@ def user_places(accounts: DataFrame, cities: DataFrame, *columns: Column | str)
 
 
 def location_keys(accounts: DataFrame, cities: DataFrame) -> DataFrame:
+    """Each valid user's location reduced to a short place key."""
     users = valid_users(accounts, "location").where(F.col("location").isNotNull())
     return with_location_key(users, cities).select("id", "location", "location_key")
 
 
 def location_places(accounts: DataFrame, cities: DataFrame) -> DataFrame:
+    """Each valid user's place key, replaced by a country code when it names a large city."""
     return user_places(accounts, cities).select("id", "location_key", "place")
 
 

@@ -47,10 +47,12 @@ def decimal_value(s: Column | str) -> Column:
     """The text read as a finite decimal number, or NULL.
 
     Surrounding white space is ignored. Words such as 'nan', 'n/a' or a header
-    cell give NULL, so a NaN can never pass a comparison.
+    cell give NULL, so a NaN can never pass a comparison. Empty text, the
+    common case in the gazetteer, is rejected before any regex runs.
     """
-    t = strip_space(s)
-    return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
+    raw = _col(s)
+    t = strip_space(raw)
+    return F.when((raw != "") & t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
 
 
 def location_tokens(s: Column | str) -> Column:
@@ -86,7 +88,10 @@ def name_words(s: Column | str) -> Column:
     return F.regexp_extract_all(_col(s), F.lit(r"\S+"), 0)
 
 
+# The first word of a name that has a second word after white space.
+FIRST_OF_SEVERAL_WORDS = r"^\s*(\S+)\s+\S"
+
+
 def city_prefix(s: Column | str) -> Column:
-    """First word of a name with two or more words, else NULL."""
-    words = name_words(s)
-    return F.when(F.size(words) > 1, F.get(words, 0))
+    """First word of a name with two or more words, else NULL (one regex, no arrays)."""
+    return F.nullif(F.regexp_extract(_col(s), FIRST_OF_SEVERAL_WORDS, 1), F.lit(""))

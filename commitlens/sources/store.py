@@ -17,7 +17,10 @@ _COMMIT_SCHEMA = T.StructType([T.StructField("version", T.StringType())])
 
 
 def replace_table(df: DataFrame, root: str, version: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``root`` and commit it."""
+    """Write ``df`` as a new version of the table at ``root`` and commit it.
+
+    ``version`` labels must sort in commit order; readers take the greatest.
+    """
     path = f"{root}/v={version}"
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -81,3 +84,64 @@ def read_runs(spark: SparkSession, store: str, run_ids: list[str]) -> DataFrame:
     runs = spark.read.schema(RUN_SCHEMA).parquet(store)
     return runs.where(F.col("run_id").isin(run_ids)).select(
         "cohort", "run_id", "commit_days_since", "n_commits", "n_users")
+
+
+# Bucketed tables: rows spread over hash buckets of a key, each bucket kept as
+# its own files. A version's manifest lists the folder holding each bucket, so
+# an upsert rewrites only the buckets its rows touch and the manifest (one row
+# per bucket) carries the untouched ones forward.
+MANIFEST = T.StructType([
+    T.StructField("version", T.StringType()),
+    T.StructField("bucket", T.IntegerType()),
+    T.StructField("path", T.StringType()),
+])
+
+
+def bucket_of(key: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def _manifest(spark: SparkSession, root: str, version: str) -> DataFrame:
+    return spark.read.schema(MANIFEST).json(f"{root}/_manifests/{version}")
+
+
+def current_buckets(spark: SparkSession, root: str) -> dict[int, str]:
+    """Bucket -> folder of the newest committed version (at most one entry per bucket)."""
+    version = current_version(spark, root)
+    if version is None:
+        return {}
+    return {r["bucket"]: r["path"] for r in _manifest(spark, root, version).select("bucket", "path").collect()}
+
+
+def buckets_of_keys(df: DataFrame, key: str, buckets: int) -> set[int]:
+    """The buckets that rows of ``df`` fall into, from the key column alone (at most ``buckets``)."""
+    return {r[0] for r in df.select(bucket_of(key, buckets)).distinct().collect()}
+
+
+def write_buckets(df: DataFrame, root: str, version: str, key: str, buckets: int, written: set[int],
+                  keep: dict[int, str] | None = None) -> dict[int, str]:
+    """Write ``df`` into its buckets as ``version`` and commit a manifest.
+
+    ``written`` lists the buckets ``df`` covers (rows of other buckets must
+    not be in it); buckets of ``keep`` not in ``written`` keep their folder.
+    Returns the committed bucket -> folder map.
+    """
+    spark = df.sparkSession
+    data = f"{root}/v={version}"
+    df.withColumn("cl_bucket", bucket_of(key, buckets)).write.mode("overwrite").partitionBy("cl_bucket").parquet(data)
+    paths = {b: p for b, p in (keep or {}).items() if b not in written}
+    paths.update({b: f"{data}/cl_bucket={b}" for b in written})
+    rows = [(version, b, p) for b, p in sorted(paths.items())]
+    spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("overwrite").json(f"{root}/_manifests/{version}")
+    (spark.createDataFrame([(version,)], _COMMIT_SCHEMA).coalesce(1)
+     .write.mode("overwrite").json(f"{root}/_commits/{version}"))
+    return paths
+
+
+def read_buckets(spark: SparkSession, paths: dict[int, str], schema: T.StructType,
+                 only: set[int] | None = None) -> DataFrame:
+    """Rows of the given buckets (all of them by default)."""
+    chosen = [p for b, p in sorted(paths.items()) if only is None or b in only]
+    if not chosen:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*chosen)

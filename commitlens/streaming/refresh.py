@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlens import schemas
-from commitlens.plans.refresh import next_version_label, dump_table, upsert_profiles
-from commitlens.sources.store import current_version, read_current, replace_table
+from commitlens.plans.refresh import load_dump, merge_batch, read_account_table
+from commitlens.sources.store import current_version, read_current
 from commitlens.streaming.runner import run_available, versioned_writer
 
 
@@ -26,16 +26,18 @@ def refresh_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
 
 def merge_stream(spark: SparkSession, accounts: DataFrame, source_dir: str, checkpoint: str, table_root: str,
                  max_files_per_trigger: int = 1) -> DataFrame:
-    """Upsert arriving crawls into the account table at ``table_root``; return the table."""
+    """Upsert arriving crawls into the account table at ``table_root``; return the table.
+
+    Each micro-batch rewrites only the buckets of the ids it holds.
+    """
     if current_version(spark, table_root) is None:
-        replace_table(dump_table(accounts), table_root, "000000000000-dump")
+        load_dump(spark, accounts, table_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = read_current(spark, table_root, schemas.MERGED_ACCOUNT)
-        replace_table(upsert_profiles(current, batch), table_root, next_version_label(spark, table_root))
+        merge_batch(spark, batch, table_root)
 
     run_available(refresh_stream(spark, source_dir, max_files_per_trigger), checkpoint, apply, "append")
-    return read_current(spark, table_root, schemas.MERGED_ACCOUNT)
+    return read_account_table(spark, table_root)
 
 
 def crawl_volume_stream(stream: DataFrame) -> DataFrame:

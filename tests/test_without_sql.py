@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 
 from commitlens import schemas
 from commitlens.operators.cohorts import valid_users
-from commitlens.plans import activity, influence, profiles, segments
+from commitlens.plans import activity, influence, profiles, refresh, segments
 from commitlens.plans.refresh import dump_table, upsert_profiles
 from commitlens.sources.dump import ingest_account_dump, split_dump
-from commitlens.sources.store import append_run, read_current, read_runs, replace_table
+from commitlens.sources.store import (
+    append_run,
+    buckets_of_keys,
+    current_buckets,
+    read_current,
+    read_runs,
+    replace_table,
+)
 from commitlens.sources.tables import read_accounts
 from commitlens.streaming import accounts as account_streams
 from commitlens.streaming import refresh as refresh_streams
@@ -168,3 +175,19 @@ def test_refresh_stream_equals_batch_merge(spark):
     batch = upsert_profiles(dump_table(accounts), crawls)
     assert got.schema == schemas.MERGED_ACCOUNT
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark):
+    accounts, crawls = accounts_df(spark), refresh_df(spark)
+    root = folder("bucketed")
+    refresh.load_dump(spark, accounts, root, buckets=8)
+    before = current_buckets(spark, root)
+    first = refresh.merge_into_table(spark, accounts, crawls, root, buckets=8)
+    after = current_buckets(spark, root)
+    touched = buckets_of_keys(crawls, "id", 8)
+    assert {b for b in after if after[b] != before.get(b)} == touched
+    assert all(after[b] == before[b] for b in before if b not in touched)
+    again = refresh.merge_into_table(spark, accounts, crawls, root, buckets=8)
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, first.collect()), key=str)
+    batch = upsert_profiles(dump_table(accounts), crawls)
+    assert sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)

@@ -1,13 +1,18 @@
-"""Connected components by iterated minimum-label propagation.
+"""Connected components by iterated minimum-label propagation with shortcuts.
 
 Each round every node takes the smallest label among itself and its
-neighbours, until no label changes; the label is then the smallest id of the
-component. One node may touch a large share of all edges (an automated
-committer linked to many accounts), so edges leaving such hub nodes are
-joined against a broadcast of the hubs' labels, and only the remaining edges
-are shuffled. The hub list holds nodes with at least ``hub_share`` of all
-edges, so it has at most ``1 / hub_share`` entries. Labels are checkpointed
-every round, which bounds the plan and survives lost executors.
+neighbours, then jumps to its label's own label (labels only ever point to
+smaller ids of the same component, so a jump shortens long chains), until no
+label changes; the label is then the smallest id of the component.
+
+Two kinds of hot keys are handled. One node may touch a large share of all
+edges (an automated committer linked to many accounts): edges leaving such
+hubs are joined against a broadcast of the hubs' labels and only the other
+edges are shuffled; the hub list holds nodes with at least ``hub_share`` of
+all edges, so it has at most ``1 / hub_share`` entries. A giant component
+makes its label a hot key of the jump, so that join goes through the
+size-checked, skew-splitting lookup. Labels are checkpointed every round,
+which bounds the plan and survives lost executors.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commitlens.operators.joins import lookup_join
 from commitlens.session import checkpoint_root
 
 
@@ -47,6 +53,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, hub_share: float =
                   .select(F.col("dst").alias("id"), "label"))
         proposed = (labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label"))
                     .checkpoint(eager=True))
+        of_label = proposed.select(F.col("id").alias("label"), F.col("label").alias("_cl_jump"))
+        proposed = (lookup_join(proposed, of_label, "label", "left")
+                    .select("id", F.least("label", F.coalesce("_cl_jump", "label")).alias("label"))
+                    .checkpoint(eager=True))
         changed = proposed.join(labels.withColumnRenamed("label", "old"), "id").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = proposed

@@ -4,7 +4,7 @@
     python -m commitlens run language_popularity --data /data/dump --out /data/results/languages
     python -m commitlens suite --data /data/dump --out /data/results
 
-``run`` writes the report as Parquet; ``suite`` runs every report into a
+``run`` writes the report as Parquet to a folder that must not exist yet; ``suite`` runs every report into a
 dated folder under ``--out`` and resumes unfinished ones when rerun.
 """
 
@@ -25,7 +25,6 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("report", choices=sorted(REPORTS))
     run.add_argument("--data", required=True, help="folder with accounts/world_cities/account_refresh tables")
     run.add_argument("--out", required=True, help="folder to write the result to")
-    run.add_argument("--mode", default="error", help="write mode: error, overwrite, ...")
     suite = sub.add_parser("suite", help="run every report into a dated folder, resuming after a stop")
     suite.add_argument("--data", required=True)
     suite.add_argument("--out", required=True)
@@ -38,7 +37,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = build_session("commitlens")
     if args.command == "run":
-        REPORTS[args.report](spark, args.data).write.mode(args.mode).parquet(args.out)
+        REPORTS[args.report](spark, args.data).write.mode("error").parquet(args.out)
     else:
         from commitlens.plans.suite import run_suite
 

@@ -4,7 +4,8 @@ A versioned table lives under one root. Each write goes to a new folder
 ``root/v=<version>``; once Spark has committed it, a one-line commit record
 ``root/_commits/<version>`` names it. Readers open the newest version that has
 a commit record, so they never see a partial write, and a job that dies
-midway leaves the previous version in force. Nothing is deleted.
+midway leaves the previous version in force. Version labels are unique, every
+write fails rather than replace an existing folder, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -22,13 +23,13 @@ def replace_table(df: DataFrame, root: str, version: str, partition_by: list[str
     ``version`` labels must sort in commit order; readers take the greatest.
     """
     path = f"{root}/v={version}"
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     spark = df.sparkSession
     (spark.createDataFrame([(version,)], _COMMIT_SCHEMA).coalesce(1)
-     .write.mode("overwrite").json(f"{root}/_commits/{version}"))
+     .write.mode("error").json(f"{root}/_commits/{version}"))
     return path
 
 
@@ -128,13 +129,13 @@ def write_buckets(df: DataFrame, root: str, version: str, key: str, buckets: int
     """
     spark = df.sparkSession
     data = f"{root}/v={version}"
-    df.withColumn("cl_bucket", bucket_of(key, buckets)).write.mode("overwrite").partitionBy("cl_bucket").parquet(data)
+    df.withColumn("cl_bucket", bucket_of(key, buckets)).write.mode("error").partitionBy("cl_bucket").parquet(data)
     paths = {b: p for b, p in (keep or {}).items() if b not in written}
     paths.update({b: f"{data}/cl_bucket={b}" for b in written})
     rows = [(version, b, p) for b, p in sorted(paths.items())]
-    spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("overwrite").json(f"{root}/_manifests/{version}")
+    spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("error").json(f"{root}/_manifests/{version}")
     (spark.createDataFrame([(version,)], _COMMIT_SCHEMA).coalesce(1)
-     .write.mode("overwrite").json(f"{root}/_commits/{version}"))
+     .write.mode("error").json(f"{root}/_commits/{version}"))
     return paths
 
 

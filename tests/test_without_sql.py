@@ -13,6 +13,7 @@ from commitlens import schemas
 from commitlens.operators.cohorts import valid_users
 from commitlens.plans import activity, influence, profiles, refresh, segments
 from commitlens.plans.refresh import dump_table, upsert_profiles
+from commitlens.plans.suite import run_suite
 from commitlens.sources.dump import ingest_account_dump, split_dump
 from commitlens.sources.store import (
     append_run,
@@ -191,3 +192,15 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark):
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, first.collect()), key=str)
     batch = upsert_profiles(dump_table(accounts), crawls)
     assert sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+
+
+def test_suite_resumes_unfinished_reports(spark):
+    data, out = scale_dir("sf0.001"), folder("suite")
+    chosen = {"commit_hours": activity.commit_hours_job, "activity_totals": activity.activity_totals_job}
+    first = run_suite(spark, data, out, "2021-07-17", {"commit_hours": chosen["commit_hours"]})
+    assert [r.report for r in first.collect()] == ["commit_hours"]
+    # A rerun after a stop does only what is missing and keeps the finished report's folder.
+    second = {r.report: r for r in run_suite(spark, data, out, "2021-07-17", chosen).collect()}
+    assert set(second) == {"commit_hours", "activity_totals"}
+    assert second["commit_hours"].path == first.first().path
+    assert spark.read.parquet(second["activity_totals"].path).count() == 1

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # Location text is cut at every comma-and-space, space, underscore, hyphen
 # or exclamation mark; empty pieces are kept.
 LOCATION_SEPARATORS = ", | |_|-|!"
+# A two-word place key keeps only runs of ASCII letters and digits.
+ASCII_WORD = "[a-zA-Z0-9]+"
 
 # A finite decimal number with an optional exponent, e.g. 150000, 2.5e5, .5
 DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -63,7 +65,7 @@ def location_tokens(s: Column | str) -> Column:
 def two_word_key(first: Column, second: Column) -> Column:
     """The ASCII letter and digit runs of 'first second', joined by single spaces."""
     joined = F.concat_ws(" ", first, second)
-    return F.array_join(F.regexp_extract_all(joined, F.lit("[a-zA-Z0-9]+"), 0), " ")
+    return F.array_join(F.regexp_extract_all(joined, F.lit(ASCII_WORD), 0), " ")
 
 
 def location_key_from_tokens(tokens: Column, prefix_matched: Column) -> Column:

@@ -296,6 +296,8 @@ _VALID = "SELECT DISTINCT ON (id) * FROM accounts WHERE type = 'User' AND is_sus
 _NUM = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _POP = (f"CASE WHEN regexp_matches(trim(population), '{_NUM}') "
         f"THEN TRY_CAST(trim(population) AS DOUBLE) END")
+# Building blocks of the SQL for other reports that resolve places.
+POPULATION_VALUE_SQL = _POP
 
 LARGE_CITIES_SQL = f"""
 SELECT country, city, {_POP} AS population_value FROM world_cities WHERE {_POP} > 150000

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from commitlens.session import checkpoint_root
 
-# Lookups up to this many rows are broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+# Lookups up to this many rows are broadcast (a narrow key and value column
+# each, so tens of megabytes at most).
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def _keys(on: str | Sequence[str]) -> list[str]:

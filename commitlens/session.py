@@ -49,9 +49,10 @@ def build_session(app_name: str = "commitlens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. If it is unset, a fresh
-    local folder is made once per session and registered as the checkpoint
-    folder, which is only suitable for local runs.
+    Reads ``spark.checkpoint.dir`` from the session. If it is unset on a
+    local master, a fresh local folder is made once per session and registered
+    as the checkpoint folder; on a cluster that would scatter files over
+    machine-local disks, so an unset setting is an error there.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -61,6 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
         root = tempfile.mkdtemp(prefix="commitlens-")
         spark.conf.set("commitlens.work.dir", root)
     if sc.getCheckpointDir() is None:

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from commitlens.session import checkpoint_root
 
-# Lookups up to this many rows are broadcast (a narrow key and value column
-# each, so tens of megabytes at most).
+# Lookups are broadcast only when both measured sizes are within bounds.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def _keys(on: str | Sequence[str]) -> list[str]:
@@ -50,9 +50,17 @@ def skew_split_join(probe: DataFrame, lookup: DataFrame, on: str | Sequence[str]
     return probe_hot.join(lookup_hot, keys, how).unionByName(probe_cold.join(lookup, keys, how))
 
 
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """Rows and bytes (length of each row as JSON text) of ``df``, in one aggregate."""
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))), F.lit(0)).alias("b")).first()
+    return int(row["n"]), int(row["b"])
+
+
 def lookup_join(probe: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a lookup with unique keys: broadcast when its counted size allows, else skew-split."""
-    if lookup.count() <= max_rows:
+                max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Join a lookup with unique keys: broadcast when its measured size allows, else skew-split."""
+    rows, size = measured_size(lookup)
+    if rows <= max_rows and size <= max_bytes:
         return probe.join(F.broadcast(lookup), _keys(on), how)
     return skew_split_join(probe, lookup, on, how)

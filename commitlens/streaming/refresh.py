@@ -40,22 +40,34 @@ def merge_stream(spark: SparkSession, accounts: DataFrame, source_dir: str, chec
     return read_account_table(spark, table_root)
 
 
-def crawl_volume_stream(stream: DataFrame) -> DataFrame:
-    """Distinct crawl rows per (hour window, account); copies share (id, crawled_at)."""
+def _window_start() -> F.Column:
+    return F.window("crawled_at", "1 hour").start.alias("window_start")
+
+
+def crawl_rows_per_window(stream: DataFrame) -> DataFrame:
+    """Distinct crawl rows per hour window; copies share (id, crawled_at)."""
     rows = stream.dropDuplicates(["id", "crawled_at"])
-    return (rows.groupBy(F.window("crawled_at", "1 hour").start.alias("window_start"), "id")
-            .agg(F.count(F.lit(1)).alias("n")))
+    return rows.groupBy(_window_start()).agg(F.count(F.lit(1)).alias("n_crawls"))
 
 
-def window_totals(per_account: DataFrame) -> DataFrame:
-    """Per window: crawls (distinct rows) and distinct accounts."""
-    return per_account.groupBy("window_start").agg(
-        F.sum("n").cast("bigint").alias("n_crawls"), F.count(F.lit(1)).alias("n_accounts"))
+def crawl_accounts_per_window(stream: DataFrame) -> DataFrame:
+    """Distinct accounts per hour window."""
+    pairs = stream.select(_window_start(), "id").dropDuplicates(["window_start", "id"])
+    return pairs.groupBy("window_start").agg(F.count(F.lit(1)).alias("n_accounts"))
 
 
 def run_crawl_volume(spark: SparkSession, source_dir: str, checkpoint: str, table_root: str,
                      max_files_per_trigger: int = 1) -> DataFrame:
-    """Bring hourly crawl volumes up to date with what has arrived; return the stored result."""
-    stream = crawl_volume_stream(refresh_stream(spark, source_dir, max_files_per_trigger))
-    run_available(stream, checkpoint, versioned_writer(table_root, window_totals))
-    return read_current(spark, table_root)
+    """Bring hourly crawl volumes up to date with what has arrived; return the stored result.
+
+    Two streaming aggregates, each keeping one small row per window in its
+    output (complete mode), are joined when read.
+    """
+    for name, build in (("rows", crawl_rows_per_window), ("accounts", crawl_accounts_per_window)):
+        stream = build(refresh_stream(spark, source_dir, max_files_per_trigger))
+        run_available(stream, f"{checkpoint}/{name}", versioned_writer(f"{table_root}/{name}"))
+    rows = read_current(spark, f"{table_root}/rows")
+    accounts = read_current(spark, f"{table_root}/accounts")
+    return rows.join(accounts, "window_start", "full").select(
+        "window_start", F.coalesce("n_crawls", F.lit(0)).alias("n_crawls"),
+        F.coalesce("n_accounts", F.lit(0)).alias("n_accounts"))

@@ -204,3 +204,22 @@ def test_suite_resumes_unfinished_reports(spark):
     assert set(second) == {"commit_hours", "activity_totals"}
     assert second["commit_hours"].path == first.first().path
     assert spark.read.parquet(second["activity_totals"].path).count() == 1
+
+
+def test_crawl_volume_stream_counts_late_and_repeated_rows(spark):
+    crawls = refresh_df(spark)
+    root = folder("crawls")
+    src = f"{root}/src"
+    crawls.where("crawled_at >= '2021-07-20'").write.mode("append").parquet(src)
+    refresh_streams.run_crawl_volume(spark, src, f"{root}/ckpt", f"{root}/out")
+    # The older rows arrive late, and everything is delivered a second time.
+    crawls.where("crawled_at < '2021-07-20'").write.mode("append").parquet(src)
+    crawls.write.mode("append").parquet(src)
+    got = {(r.window_start, r.n_crawls, r.n_accounts)
+           for r in refresh_streams.run_crawl_volume(spark, src, f"{root}/ckpt", f"{root}/out").collect()}
+    distinct_rows = {(r.id, r.crawled_at) for r in crawls.collect()}
+    expected = {}
+    for i, at in distinct_rows:
+        hour = at.replace(minute=0, second=0, microsecond=0)
+        expected.setdefault(hour, set()).add((i, at))
+    assert got == {(h, len(rows), len({i for i, _ in rows})) for h, rows in expected.items()}

@@ -267,7 +267,7 @@ def approx_distinct_committers_job(spark: SparkSession, data_dir: str) -> DataFr
     return approx_distinct_committers(read_accounts(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the tests.
+# Check SQL (DuckDB): what the tests expect.
 _VALID = "SELECT DISTINCT ON (id) * FROM accounts WHERE type = 'User' AND is_suspicious = false"
 _DAY = "try_strptime(regexp_extract({0}, '\\S+'), '%Y-%m-%d')::DATE"
 

@@ -291,7 +291,7 @@ def commit_hours_by_place_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return commit_hours_by_place(*_both(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the tests.
+# Check SQL (DuckDB): what the tests expect.
 _VALID = "SELECT DISTINCT ON (id) * FROM accounts WHERE type = 'User' AND is_suspicious = false"
 _NUM = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _POP = (f"CASE WHEN regexp_matches(trim(population), '{_NUM}') "

@@ -1,4 +1,4 @@
-"""Queries without reference SQL: tolerance checks, held-out accuracy and round trips."""
+"""Queries without check SQL: tolerance checks, held-out accuracy and round trips."""
 
 from __future__ import annotations
 

@@ -68,8 +68,8 @@ def curve_users(accounts: DataFrame, threshold: int | None = None, cutoff: str =
     """
     signup = signup_date("created_at")
     kept = clip_tokens(date_tokens(F.col("commit_list.generate_at")), start, end)
-    users = valid_users(accounts, "followers", signup.alias("signup_date"),
-                        day_offsets(signup, kept).alias("offsets"))
+    extra = ["followers"] if threshold is not None else []
+    users = valid_users(accounts, *extra, signup.alias("signup_date"), day_offsets(signup, kept).alias("offsets"))
     if threshold is not None:
         users = users.where(F.col("followers") >= threshold)
     users = users.where(F.col("signup_date") < F.to_date(F.lit(cutoff)))

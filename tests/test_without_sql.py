@@ -223,3 +223,15 @@ def test_crawl_volume_stream_counts_late_and_repeated_rows(spark):
         hour = at.replace(minute=0, second=0, microsecond=0)
         expected.setdefault(hour, set()).add((i, at))
     assert got == {(h, len(rows), len({i for i, _ in rows})) for h, rows in expected.items()}
+
+
+def test_history_extended_in_two_deliveries_equals_one_build(spark):
+    accounts, crawls = accounts_df(spark), refresh_df(spark)
+    root = folder("history")
+    # The first delivery lacks the newest crawl of account 1 and a late crawl of account 6.
+    first = crawls.where("NOT (id = 1 AND login = 'a2') AND id <> 6")
+    refresh.write_history(spark, accounts, first, root, buckets=4)
+    refresh.extend_history(spark, accounts, crawls.subtract(first), root, buckets=4)
+    got = sorted(map(tuple, refresh.read_history(spark, root).collect()), key=str)
+    expected = sorted(map(tuple, refresh.refresh_profile_history(accounts, crawls).collect()), key=str)
+    assert got == expected

@@ -1,0 +1 @@
+"""Structured Streaming versions of the counts and of the crawl merge."""

@@ -180,6 +180,38 @@ def approx_distinct_committers(accounts: DataFrame, rsd: float = 0.01) -> DataFr
                  F.approx_count_distinct("committer_id", rsd).cast("double").alias("approx_committers")))
 
 
+def _longest_run(days: Column) -> Column:
+    """(length, start) of the earliest longest run of consecutive days in a sorted distinct array."""
+    start = F.struct(F.lit(0).alias("best"), F.lit(None).cast("date").alias("best_start"),
+                     F.lit(0).alias("run"), F.lit(None).cast("date").alias("run_start"),
+                     F.lit(None).cast("date").alias("prev"))
+
+    def step(acc, d):
+        continues = acc["prev"].isNotNull() & (F.datediff(d, acc["prev"]) == 1)
+        run = F.when(continues, acc["run"] + 1).otherwise(F.lit(1))
+        run_start = F.when(continues, acc["run_start"]).otherwise(d)
+        better = run > acc["best"]
+        return F.struct(F.when(better, run).otherwise(acc["best"]).alias("best"),
+                        F.when(better, run_start).otherwise(acc["best_start"]).alias("best_start"),
+                        run.alias("run"), run_start.alias("run_start"), d.alias("prev"))
+
+    return F.aggregate(days, start, step)
+
+
+def commit_streaks(accounts: DataFrame) -> DataFrame:
+    """Each valid user's longest run of consecutive days with a commit (git era dates).
+
+    Worked out inside each account row over its sorted distinct commit days,
+    so a prolific user costs one row, not a window partition.
+    """
+    days = F.filter(F.transform(F.col("commit_list.generate_at"), lambda s: date_of(s)),
+                    lambda d: _in_git_era(d))
+    users = valid_users(accounts, F.sort_array(F.array_distinct(days)).alias("days"))
+    runs = users.where(F.size("days") > 0).select("id", _longest_run(F.col("days")).alias("r"))
+    return runs.select("id", F.col("r.best").cast("int").alias("longest_streak_days"),
+                       F.col("r.best_start").alias("streak_start"))
+
+
 # Jobs over a folder of input tables.
 
 def _store(spark: SparkSession, store: str | None) -> str:
@@ -263,6 +295,10 @@ def monthly_commit_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_commit_volume(read_accounts(spark, data_dir))
 
 
+def commit_streaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return commit_streaks(read_accounts(spark, data_dir))
+
+
 def approx_distinct_committers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_distinct_committers(read_accounts(spark, data_dir))
 
@@ -343,3 +379,13 @@ WITH c AS (SELECT id, {_DAY.format('c.generate_at')} AS d FROM (SELECT id, unnes
 SELECT date_trunc('month', d)::DATE AS month, count(*)::BIGINT AS n_commits, count(DISTINCT id)::BIGINT AS n_users
 FROM c WHERE d BETWEEN DATE '2005-04-07' AND DATE '2021-07-17' GROUP BY 1
 """
+
+COMMIT_STREAKS_SQL = f"""
+WITH d AS (SELECT DISTINCT id, {_DAY.format('c.generate_at')} AS day
+           FROM (SELECT id, unnest(commit_list) AS c FROM ({_VALID}))),
+k AS (SELECT id, day, day - (row_number() OVER (PARTITION BY id ORDER BY day))::INTEGER AS island
+      FROM d WHERE day BETWEEN DATE '2005-04-07' AND DATE '2021-07-17'),
+runs AS (SELECT id, min(day) AS start_day, count(*) AS len FROM k GROUP BY id, island)
+SELECT id, len::INTEGER AS longest_streak_days, start_day AS streak_start
+FROM runs QUALIFY row_number() OVER (PARTITION BY id ORDER BY len DESC, start_day) = 1
+"""

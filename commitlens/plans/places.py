@@ -23,7 +23,7 @@ from commitlens.functions.text import (
 from commitlens.operators.cohorts import valid_users
 from commitlens.operators.joins import lookup_join
 from commitlens.session import new_run_id, work_path
-from commitlens.sources.gazetteer import positional, read_country_lookup, write_country_lookup
+from commitlens.sources.gazetteer import read_country_lookup, write_country_lookup
 from commitlens.sources.store import read_current, replace_table
 from commitlens.sources.tables import read_accounts, read_world_cities
 
@@ -254,8 +254,7 @@ def gazetteer_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def gazetteer_ingest_job(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """Type the gazetteer (read by position) and write it as a new table version."""
     root = table_root or work_path(spark, "gazetteer")
-    raw = positional(spark.read.parquet(f"{data_dir.rstrip('/')}/world_cities.parquet"))
-    replace_table(typed_gazetteer(raw), root, new_run_id())
+    replace_table(typed_gazetteer(read_world_cities(spark, data_dir)), root, new_run_id())
     return read_current(spark, root)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from commitlens import schemas
+from commitlens.sources.gazetteer import positional
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,8 +23,8 @@ def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_world_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw gazetteer, every field text, header repeats included."""
-    return spark.read.schema(schemas.GAZETTEER).parquet(table_path(data_dir, "world_cities"))
+    """The raw gazetteer read by column position, every field text, header repeats included."""
+    return positional(spark.read.parquet(table_path(data_dir, "world_cities")))
 
 
 def read_account_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import argparse
 import sys
 
 from commitlens.catalog import REPORTS, describe
-from commitlens.session import build_session
+from commitlens.session import build_session, size_shuffles
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -36,6 +36,7 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name}\t{describe(name)}")
         return 0
     spark = build_session("commitlens")
+    size_shuffles(spark, args.data)
     if args.command == "run":
         REPORTS[args.report](spark, args.data).write.mode("error").parquet(args.out)
     else:

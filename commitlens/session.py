@@ -14,6 +14,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings a report session should run with: adaptive execution re-plans
 # shuffles at run time, splits skewed join partitions and merges small ones.
@@ -46,6 +47,28 @@ def build_session(app_name: str = "commitlens", master: str | None = None,
     return builder.getOrCreate()
 
 
+# Aim for shuffle partitions of about this many input bytes each.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``, from the file listing alone."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return int(files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0])
+
+
+def size_shuffles(spark: SparkSession, data_dir: str, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Set ``spark.sql.shuffle.partitions`` from the input size, never below the cores.
+
+    Adaptive execution later merges partitions that turn out small, so a
+    generous starting count is cheap while a small one would force spills.
+    """
+    wanted = -(-input_bytes(spark, data_dir) // target_bytes)
+    partitions = max(wanted, spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return partitions
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 

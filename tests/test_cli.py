@@ -6,6 +6,7 @@ import tempfile
 
 from commitlens.__main__ import main
 from commitlens.catalog import REPORTS, describe
+from commitlens.session import input_bytes, size_shuffles
 from conftest import scale_dir
 
 
@@ -21,3 +22,14 @@ def test_run_writes_the_report(spark, capsys):
     assert sum(written.values()) > 0
     assert main(["list"]) == 0
     assert "language_popularity\t" in capsys.readouterr().out
+
+
+def test_shuffle_partitions_follow_input_size(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        data = scale_dir("sf0.01")
+        assert input_bytes(spark, data) > 1_000_000
+        assert size_shuffles(spark, data, target_bytes=100_000) >= input_bytes(spark, data) // 100_000
+        assert size_shuffles(spark, data) == spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -58,9 +58,16 @@ def measured_size(df: DataFrame) -> tuple[int, int]:
 
 
 def lookup_join(probe: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left",
-                max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Join a lookup with unique keys: broadcast when its measured size allows, else skew-split."""
+                max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES,
+                probe_keys_unique: bool = False) -> DataFrame:
+    """Join a lookup with unique keys: broadcast when its measured size allows.
+
+    Otherwise the join is shuffled, with hot probe keys split off first unless
+    the caller knows the probe side's keys are unique too.
+    """
     rows, size = measured_size(lookup)
     if rows <= max_rows and size <= max_bytes:
         return probe.join(F.broadcast(lookup), _keys(on), how)
+    if probe_keys_unique:
+        return probe.join(lookup, _keys(on), how)
     return skew_split_join(probe, lookup, on, how)

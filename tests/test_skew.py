@@ -33,6 +33,6 @@ def test_a_record_copied_into_a_third_of_the_rows_counts_once(spark):
 ])
 def test_lookups_without_broadcast_split_hot_keys(spark, monkeypatch, job, sql):
     # Limits of zero rows and bytes send every lookup down the skew-split path.
-    monkeypatch.setattr(joins.lookup_join, "__defaults__", (0, 0))
+    monkeypatch.setattr(joins.lookup_join, "__defaults__", (0, 0, False))
     folder = scale_dir("sf0.01")
     assert_same_rows(job(spark, folder), duck_for(folder).execute(sql).df())

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from commitlens.operators import joins
 from commitlens.plans import activity, languages, places, profiles
+from commitlens.plans.refresh import dump_table, upsert_profiles
 from conftest import assert_same_rows, duck_for, scale_dir
-from fixtures import accounts_df
+from fixtures import accounts_df, refresh_df
 
 
 def sorted_rows(df):
@@ -36,3 +37,10 @@ def test_lookups_without_broadcast_split_hot_keys(spark, monkeypatch, job, sql):
     monkeypatch.setattr(joins.lookup_join, "__defaults__", (0, 0, False))
     folder = scale_dir("sf0.01")
     assert_same_rows(job(spark, folder), duck_for(folder).execute(sql).df())
+
+
+def test_merge_without_broadcast_equals_broadcast_merge(spark, monkeypatch):
+    accounts, crawls = accounts_df(spark), refresh_df(spark)
+    broadcast = sorted_rows(upsert_profiles(dump_table(accounts), crawls))
+    monkeypatch.setattr(joins.lookup_join, "__defaults__", (0, 0, False))
+    assert sorted_rows(upsert_profiles(dump_table(accounts), crawls)) == broadcast

@@ -6,6 +6,7 @@ from commitlens.functions.arrays import (
     contains_value,
     count_elements,
     date_tokens,
+    day_histogram,
     day_offsets,
     distinct_present,
     nested_field,
@@ -42,7 +43,7 @@ from commitlens.functions.text import (
 __all__ = [
     "CURVE_END_DAY", "DUMP_TIME", "ESTABLISHED_CUTOFF_DAY", "FIRST_GIT_COMMIT_DAY", "SNAPSHOT_DAY",
     "array_difference", "bucketize", "city_prefix", "clip_tokens", "contains_value", "count_elements",
-    "date_of", "date_token", "date_tokens", "day_offsets", "days_between", "decimal_value",
+    "date_of", "date_token", "date_tokens", "day_histogram", "day_offsets", "days_between", "decimal_value",
     "distinct_present", "dump_time", "hour_of", "iso_weekday", "location_key", "location_key_from_tokens",
     "location_tokens", "name_words", "nested_field", "parse_day", "present_dates", "strip_space",
     "sum_present", "text_length", "two_word_key",

@@ -67,3 +67,15 @@ def present_dates(times: Column) -> Column:
     """Dates of the time strings that read as real dates."""
     days = F.transform(times, lambda s: parse_day(date_token(s)))
     return F.filter(days, lambda d: d.isNotNull())
+
+
+def day_histogram(days: Column | str) -> Column:
+    """Map of each distinct value to how often it occurs in the array (in-row).
+
+    Costs length times distinct values per row; for very long arrays the
+    exploded form (explode, then group by row key and value) scales better.
+    """
+    arr = _col(days)
+    keys = F.array_distinct(F.filter(arr, lambda x: x.isNotNull()))
+    counts = F.transform(keys, lambda k: F.size(F.filter(arr, lambda x: x == k)).cast("bigint"))
+    return F.map_from_arrays(keys, counts)

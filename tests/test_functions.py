@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from commitlens.functions import bucketize, city_prefix, date_of, decimal_value, hour_of, location_key
+from commitlens.functions import bucketize, city_prefix, date_of, day_histogram, decimal_value, hour_of, location_key
 
 PREFIXES = ["new", "san", "sao", "la"]
 
@@ -76,3 +76,9 @@ def test_city_prefix_words(spark):
 def test_lower_cases_non_ascii(spark):
     df = one_column(spark, ["ÉVORA", "ŁÓDŹ"])
     assert [r[0] for r in df.select(location_key("v", [])).collect()] == ["évora", "łódź"]
+
+
+def test_day_histogram_counts_each_value(spark):
+    df = spark.createDataFrame([([3, 1, 3, None, 3],), ([],), (None,)], "v array<int>")
+    got = [r[0] for r in df.select(day_histogram("v")).collect()]
+    assert got == [{3: 3, 1: 1}, {}, None]

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from commitlens import schemas
 from commitlens.plans import activity, audits, influence, languages, places, profiles, refresh
 from fixtures import accounts_df, cities_df, refresh_df
 
@@ -136,3 +137,16 @@ def test_refresh_reports(spark, accounts):
     assert spans == [(dt.datetime(2021, 7, 17), dt.datetime(2021, 7, 20, 10), 200),
                      (dt.datetime(2021, 7, 20, 10), dt.datetime(2021, 8, 1, 10), 250),
                      (dt.datetime(2021, 8, 1, 10), None, 300)]
+
+
+def test_influence_table_by_login_shares_totals(spark):
+    # Made-up accounts: two ids hold the login "same" (a handle taken again).
+    made_up = [(21, "same", "User", False, 10, 0, 1, 1, None, None, None, "2012-01-01", [
+        {"language": "Go", "stargazers_count": 5, "forks_count": 1}], None),
+            (22, "same", "User", False, 20, 0, 2, 1, None, None, None, "2013-01-01", [
+        {"language": "Go", "stargazers_count": 7, "forks_count": None}], None)]
+    accounts = spark.createDataFrame(made_up, schemas.ACCOUNT)
+    per_account = {r.id: (r.stars, r.forks) for r in influence.influence_table(accounts).collect()}
+    per_login = {r.id: (r.stars, r.forks) for r in influence.influence_table(accounts, unique_logins=False).collect()}
+    assert per_account == {21: (5, 1)}
+    assert per_login == {21: (12, 1), 22: (12, 1)}

@@ -93,10 +93,20 @@ def read_runs(spark: SparkSession, store: str, run_ids: list[str]) -> DataFrame:
 # per bucket) carries the untouched ones forward.
 MANIFEST = T.StructType([
     T.StructField("version", T.StringType()),
+    T.StructField("buckets", T.IntegerType()),
     T.StructField("bucket", T.IntegerType()),
     T.StructField("path", T.StringType()),
 ])
 
+# A new bucketed table gets about this many rows per bucket, within limits.
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 16_384
+
+
+def buckets_for(rows: int) -> int:
+    """Bucket count for a table of ``rows`` rows."""
+    return max(1, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
+
 
 def bucket_of(key: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
@@ -114,6 +124,14 @@ def current_buckets(spark: SparkSession, root: str) -> dict[int, str]:
     return {r["bucket"]: r["path"] for r in _manifest(spark, root, version).select("bucket", "path").collect()}
 
 
+def bucket_count(spark: SparkSession, root: str) -> int:
+    """The bucket count the table at ``root`` was created with."""
+    version = current_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no committed version under {root}")
+    return int(_manifest(spark, root, version).agg(F.max("buckets")).first()[0])
+
+
 def buckets_of_keys(df: DataFrame, key: str, buckets: int) -> set[int]:
     """The buckets that rows of ``df`` fall into, from the key column alone (at most ``buckets``)."""
     return {r[0] for r in df.select(bucket_of(key, buckets)).distinct().collect()}
@@ -132,7 +150,7 @@ def write_buckets(df: DataFrame, root: str, version: str, key: str, buckets: int
     df.withColumn("cl_bucket", bucket_of(key, buckets)).write.mode("error").partitionBy("cl_bucket").parquet(data)
     paths = {b: p for b, p in (keep or {}).items() if b not in written}
     paths.update({b: f"{data}/cl_bucket={b}" for b in written})
-    rows = [(version, b, p) for b, p in sorted(paths.items())]
+    rows = [(version, buckets, b, p) for b, p in sorted(paths.items())]
     spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("error").json(f"{root}/_manifests/{version}")
     (spark.createDataFrame([(version,)], _COMMIT_SCHEMA).coalesce(1)
      .write.mode("error").json(f"{root}/_commits/{version}"))

@@ -17,6 +17,8 @@ from commitlens.plans.suite import run_suite
 from commitlens.sources.dump import ingest_account_dump, split_dump
 from commitlens.sources.store import (
     append_run,
+    bucket_count,
+    buckets_for,
     buckets_of_keys,
     current_buckets,
     read_current,
@@ -155,10 +157,10 @@ def test_streams_equal_batch_after_stop_and_redelivery(spark):
     parts = accounts.withColumn("_p", F.abs(F.xxhash64("id")) % 3).checkpoint(eager=True)
     root = folder("stream")
     src, ckpt, out = f"{root}/src", f"{root}/ckpt", f"{root}/out"
-    parts.where("_p = 0").drop("_p").write.mode("append").parquet(src)
+    parts.where("_p = 0").drop("_p").coalesce(1).write.mode("append").parquet(src)
     account_streams.run_commit_hours(spark, src, ckpt, out)
-    parts.where("_p > 0").drop("_p").write.mode("append").parquet(src)
-    parts.where("_p = 0").drop("_p").write.mode("append").parquet(src)
+    parts.where("_p > 0").drop("_p").coalesce(1).write.mode("append").parquet(src)
+    parts.where("_p = 0").drop("_p").coalesce(1).write.mode("append").parquet(src)
     got = account_streams.run_commit_hours(spark, src, ckpt, out)
     batch = activity.commit_hours(accounts)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
@@ -169,9 +171,9 @@ def test_refresh_stream_equals_batch_merge(spark):
     root = folder("merge")
     src = f"{root}/src"
     # Deliver the later crawl of account 1 first, then the rest: arrival order must not matter.
-    crawls.where("login = 'a2'").write.mode("append").parquet(src)
+    crawls.where("login = 'a2'").coalesce(1).write.mode("append").parquet(src)
     refresh_streams.merge_stream(spark, accounts, src, f"{root}/ckpt", f"{root}/table")
-    crawls.where("login <> 'a2'").write.mode("append").parquet(src)
+    crawls.where("login <> 'a2'").coalesce(1).write.mode("append").parquet(src)
     got = refresh_streams.merge_stream(spark, accounts, src, f"{root}/ckpt", f"{root}/table")
     batch = upsert_profiles(dump_table(accounts), crawls)
     assert got.schema == schemas.MERGED_ACCOUNT
@@ -188,6 +190,7 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark):
     touched = buckets_of_keys(crawls, "id", 8)
     assert {b for b in after if after[b] != before.get(b)} == touched
     assert all(after[b] == before[b] for b in before if b not in touched)
+    assert bucket_count(spark, root) == 8
     again = refresh.merge_into_table(spark, accounts, crawls, root, buckets=8)
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, first.collect()), key=str)
     batch = upsert_profiles(dump_table(accounts), crawls)
@@ -210,11 +213,11 @@ def test_crawl_volume_stream_counts_late_and_repeated_rows(spark):
     crawls = refresh_df(spark)
     root = folder("crawls")
     src = f"{root}/src"
-    crawls.where("crawled_at >= '2021-07-20'").write.mode("append").parquet(src)
+    crawls.where("crawled_at >= '2021-07-20'").coalesce(1).write.mode("append").parquet(src)
     refresh_streams.run_crawl_volume(spark, src, f"{root}/ckpt", f"{root}/out")
     # The older rows arrive late, and everything is delivered a second time.
-    crawls.where("crawled_at < '2021-07-20'").write.mode("append").parquet(src)
-    crawls.write.mode("append").parquet(src)
+    crawls.where("crawled_at < '2021-07-20'").coalesce(1).write.mode("append").parquet(src)
+    crawls.coalesce(1).write.mode("append").parquet(src)
     got = {(r.window_start, r.n_crawls, r.n_accounts)
            for r in refresh_streams.run_crawl_volume(spark, src, f"{root}/ckpt", f"{root}/out").collect()}
     distinct_rows = {(r.id, r.crawled_at) for r in crawls.collect()}
@@ -231,7 +234,13 @@ def test_history_extended_in_two_deliveries_equals_one_build(spark):
     # The first delivery lacks the newest crawl of account 1 and a late crawl of account 6.
     first = crawls.where("NOT (id = 1 AND login = 'a2') AND id <> 6")
     refresh.write_history(spark, accounts, first, root, buckets=4)
-    refresh.extend_history(spark, accounts, crawls.subtract(first), root, buckets=4)
+    refresh.extend_history(spark, accounts, crawls.subtract(first), root)
     got = sorted(map(tuple, refresh.read_history(spark, root).collect()), key=str)
     expected = sorted(map(tuple, refresh.refresh_profile_history(accounts, crawls).collect()), key=str)
     assert got == expected
+
+
+def test_bucket_count_follows_table_size():
+    assert buckets_for(0) == 1 and buckets_for(1) == 1
+    assert buckets_for(2_500_000) == 3
+    assert buckets_for(10**12) == 16_384

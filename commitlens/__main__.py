@@ -1,10 +1,15 @@
 """Command line: list the reports, or run one over a folder of input tables.
 
+    python -m commitlens ingest-dump --dump /raw/dump-json --out /data/snapshot
+    python -m commitlens ingest-gazetteer --csv /raw/worldcitiespop.csv --out /data/snapshot
     python -m commitlens list
-    python -m commitlens run language_popularity --data /data/dump --out /data/results/languages
-    python -m commitlens suite --data /data/dump --out /data/results
+    python -m commitlens run language_popularity --data /data/snapshot --out /data/results/languages
+    python -m commitlens suite --data /data/snapshot --out /data/results
 
-``run`` writes the report as Parquet to a folder that must not exist yet; ``suite`` runs every report into a
+``ingest-dump`` reads JSON Lines part files with the declared schema, writes
+distinct records to ``accounts.parquet`` and malformed ones, with a reason, to
+``accounts_quarantine``; ``ingest-gazetteer`` reads the headerless CSV by
+position into ``world_cities.parquet``. ``run`` writes the report as Parquet to a folder that must not exist yet; ``suite`` runs every report into a
 dated folder under ``--out`` and resumes unfinished ones when rerun.
 """
 
@@ -15,6 +20,9 @@ import sys
 
 from commitlens.catalog import REPORTS, describe
 from commitlens.session import build_session, size_shuffles
+from commitlens.sources.dump import split_dump
+from commitlens.sources.gazetteer import scan_gazetteer
+from commitlens.sources.tables import table_path
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -29,6 +37,12 @@ def main(argv: list[str] | None = None) -> int:
     suite.add_argument("--data", required=True)
     suite.add_argument("--out", required=True)
     suite.add_argument("--date", default=None, help="run date label (default: today, UTC)")
+    dump = sub.add_parser("ingest-dump", help="JSON Lines dump -> accounts.parquet (+ quarantine)")
+    dump.add_argument("--dump", required=True)
+    dump.add_argument("--out", required=True)
+    cities = sub.add_parser("ingest-gazetteer", help="headerless gazetteer CSV -> world_cities.parquet")
+    cities.add_argument("--csv", required=True)
+    cities.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -36,6 +50,14 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name}\t{describe(name)}")
         return 0
     spark = build_session("commitlens")
+    if args.command == "ingest-dump":
+        clean, quarantine = split_dump(spark, args.dump)
+        clean.distinct().write.mode("error").parquet(table_path(args.out, "accounts"))
+        quarantine.write.mode("error").json(f"{args.out.rstrip('/')}/accounts_quarantine")
+        return 0
+    if args.command == "ingest-gazetteer":
+        scan_gazetteer(spark, args.csv).write.mode("error").parquet(table_path(args.out, "world_cities"))
+        return 0
     size_shuffles(spark, args.data)
     if args.command == "run":
         REPORTS[args.report](spark, args.data).write.mode("error").parquet(args.out)

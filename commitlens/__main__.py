@@ -1,4 +1,4 @@
-"""Command line: list the reports, or run one over a folder of input tables.
+"""Command line: ingest raw inputs, list the reports, run one or all of them.
 
     python -m commitlens ingest-dump --dump /raw/dump-json --out /data/snapshot
     python -m commitlens ingest-gazetteer --csv /raw/worldcitiespop.csv --out /data/snapshot

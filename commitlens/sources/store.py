@@ -1,4 +1,4 @@
-"""Written results: versioned tables, JSON Lines folders and the curve run store.
+"""Written results: versioned and id-bucketed tables, JSON Lines folders, the curve run store.
 
 A versioned table lives under one root. Each write goes to a new folder
 ``root/v=<version>``; once Spark has committed it, a one-line commit record

@@ -244,3 +244,15 @@ def test_bucket_count_follows_table_size():
     assert buckets_for(0) == 1 and buckets_for(1) == 1
     assert buckets_for(2_500_000) == 3
     assert buckets_for(10**12) == 16_384
+
+
+def test_activity_segments_summarise_clusters(spark):
+    clustered, _ = segments.fit_activity_clusters(read_accounts(spark, scale_dir("sf0.001")))
+    rows = clustered.collect()
+    summary = {r.cluster: r for r in segments.activity_segments(clustered).collect()}
+    assert sum(r.n_users for r in summary.values()) == len(rows)
+    for cluster, row in summary.items():
+        followers = sorted(r.followers for r in rows if r.cluster == cluster)
+        assert row.n_users == len(followers)
+        assert math.isclose(row.mean_followers, sum(followers) / len(followers))
+        assert row.median_followers == followers[max(1, math.ceil(0.5 * len(followers))) - 1]

@@ -212,12 +212,6 @@ def commit_hours_by_place(accounts: DataFrame, cities: DataFrame) -> DataFrame:
             .groupBy("place", "hour").agg(F.count(F.lit(1)).alias("n_commits")))
 
 
-def account_place(accounts: DataFrame, cities: DataFrame) -> DataFrame:
-    """``(id, place)`` for every distinct account record with a location, any type."""
-    records = accounts.select("id", "location").where(F.col("location").isNotNull()).distinct()
-    return with_place(with_location_key(records, cities), cities).select("id", "place")
-
-
 # Jobs over a folder of input tables.
 
 def _both(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -14,9 +14,9 @@ Only runs that share a core but differ in their spans are ambiguous. For one run
 of each distinct span the single windows are keyed in full and compared, which
 makes the answer exact (up to collisions of 64-bit hashes).
 
-Hot groups: cores and spans are counted with map-side partial aggregation, and
-the counts are joined back with plain joins, whose hot keys adaptive execution
-splits. No group is ever gathered.
+Hot groups: cores and spans are counted with map-side partial aggregation. The
+counts are written and joined back with plain joins, whose hot keys adaptive
+execution splits. No group is ever gathered.
 """
 
 from __future__ import annotations
@@ -119,8 +119,8 @@ def repeated_windows(docs: DataFrame, tokens: Tokens, order: Order, size: int, w
     group of equal ones (by id, then position) isn't reported.
     """
     runs = _runs(docs, tokens, order, size, width, back)
-    cores = (runs.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.min("span").alias("a"), F.max("span").alias("b"))
-             .where("n > 1").select("core", (F.col("a") != F.col("b")).alias("mixed")))
+    cores = written(runs.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.min("span").alias("a"), F.max("span").alias("b"))
+                    .where("n > 1").select("core", (F.col("a") != F.col("b")).alias("mixed")), "cores")
     shared = written(runs.join(cores, "core"), "shared-runs")
     place = F.struct("_id", "_text", "lo", "hi")
     spans = written(shared.groupBy("core", "span", "mixed").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")),
@@ -136,10 +136,11 @@ def repeated_windows(docs: DataFrame, tokens: Tokens, order: Order, size: int, w
     windows = written(_windows(docs.join(listed, KEYS), tokens, size), "windows")
     if keep_first:
         first = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*KEYS, "at")).alias("first"))
-        single = (windows.join(first.where("n > 1"), "window")
+        single = (windows.join(written(first.where("n > 1"), "first-windows"), "window")
                   .where(F.struct(*KEYS, "at") > F.col("first")))
     else:
-        single = windows.join(windows.groupBy("window").count().where("count > 1").select("window"), "window")
+        twice = written(windows.groupBy("window").count().where("count > 1").select("window"), "repeated-windows")
+        single = windows.join(twice, "window")
     found = (whole.select(*KEYS, "lo", "hi")
              .unionByName(single.select(*KEYS, F.col("at").alias("lo"), F.col("at").alias("hi"))))
     return found.groupBy(*KEYS).agg(F.collect_list(F.struct("lo", "hi")).alias("runs"))

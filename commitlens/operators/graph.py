@@ -1,18 +1,17 @@
-"""Connected components by iterated minimum-label propagation with shortcuts.
-
-Each round every node takes the smallest label among itself and its
-neighbours, then jumps to its label's own label (labels only ever point to
-smaller ids of the same component, so a jump shortens long chains), until no
-label changes; the label is then the smallest id of the component.
-
-Two kinds of hot keys are handled. One node may touch a large share of all
-edges (an automated committer linked to many accounts): edges leaving such
-hubs are joined against a broadcast of the hubs' labels and only the other
-edges are shuffled; the hub list holds nodes with at least ``hub_share`` of
-all edges, so it has at most ``1 / hub_share`` entries. A giant component
-makes its label a hot key of the jump, so that join goes through the
-size-checked, skew-splitting lookup. Labels are checkpointed every round,
-which bounds the plan and survives lost executors.
+"""Connected components by alternating star contraction.
+
+Every step replaces links by links to smaller ids of the same component. A
+large-star step links each node's larger neighbours to the smallest node near
+it; a small-star step does so for its smaller neighbours and itself. Chains
+shrink by a constant factor per round, however their ids are ordered, and the
+loop ends when a round changes nothing: each node then links straight to the
+smallest id of its component.
+
+A node linked to a large share of all nodes is a hot key. The smallest
+neighbour of each node is found with partial aggregation and written before it
+is joined back, so adaptive execution can split the hot node's links. Each
+step's links are written to the shared folder, which keeps the plan small and
+survives lost executors.
 """
 
 from __future__ import annotations
@@ -20,46 +19,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlens.operators.joins import lookup_join
-from commitlens.session import checkpoint_root
-
-
-def undirected(edges: DataFrame) -> DataFrame:
-    """Both directions of every edge ``(src, dst)``, without self-loops or repeats."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.where(F.col("src") != F.col("dst")).distinct()
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, hub_share: float = 0.001,
-                         max_rounds: int = 100) -> DataFrame:
-    """``(id, component)`` for every node; ``nodes`` has ``id``, ``edges`` has ``src``, ``dst``."""
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    links = undirected(edges).checkpoint(eager=True)
-    n_links = links.count()
-    hubs = (links.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-            .where(F.col("deg") >= F.lit(max(1.0, hub_share * n_links))).select("src")
-            .checkpoint(eager=True))
-    hub_links = links.join(F.broadcast(hubs), "src", "left_semi").checkpoint(eager=True)
-    other_links = links.join(F.broadcast(hubs), "src", "left_anti").checkpoint(eager=True)
-
-    all_ids = nodes.select("id").unionByName(links.select(F.col("src").alias("id"))).distinct()
-    labels = all_ids.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        hub_labels = F.broadcast(labels.join(F.broadcast(hubs.withColumnRenamed("src", "id")), "id", "left_semi")
-                                 .withColumnRenamed("id", "src"))
-        offers = (hub_links.join(hub_labels, "src")
-                  .unionByName(other_links.join(labels.withColumnRenamed("id", "src"), "src"))
-                  .select(F.col("dst").alias("id"), "label"))
-        proposed = (labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label"))
-                    .checkpoint(eager=True))
-        of_label = proposed.select(F.col("id").alias("label"), F.col("label").alias("_cl_jump"))
-        proposed = (lookup_join(proposed, of_label, "label", "left")
-                    .select("id", F.least("label", F.coalesce("_cl_jump", "label")).alias("label"))
-                    .checkpoint(eager=True))
-        changed = proposed.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = proposed
-        if changed == 0:
-            break
-    return labels.select("id", F.col("label").alias("component"))
+from commitlens.session import stored
+
+
+def _nearest(links: DataFrame) -> DataFrame:
+    return stored(links.groupBy("u").agg(F.min("v").alias("m")), "nearest")
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    near = _nearest(both).select("u", F.least("u", "m").alias("m"))
+    return both.where("v > u").join(near, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """``links`` point from larger to smaller ids."""
+    near = _nearest(links)
+    moved = links.join(near, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(near.withColumnRenamed("m", "v"))
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """``(id, component)`` for every linked node but the smallest of each component."""
+    links = stored(edges.where("src <> dst").select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+                   .distinct(), "links")
+    before = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            return links.select(F.col("u").alias("id"), F.col("v").alias("component"))
+        before = state
+        links = stored(_large_star(links).distinct(), "links")
+        links = stored(_small_star(links).distinct(), "links")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, component)`` for every node; ``nodes`` has ``id``, ``edges`` has ``src``, ``dst``.
+
+    Two nodes share a component exactly when a chain of edges joins them; its
+    label is the smallest id in it. Edges with a NULL end link nothing.
+    """
+    edges = edges.where("src IS NOT NULL AND dst IS NOT NULL")
+    roots = component_roots(edges)
+    ids = (nodes.select("id").unionByName(edges.select(F.col("src").alias("id")))
+           .unionByName(edges.select(F.col("dst").alias("id"))).distinct())
+    return ids.join(roots, "id", "left").select("id", F.coalesce("component", "id").alias("component"))

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Settings a report session should run with: adaptive execution re-plans
@@ -103,3 +103,14 @@ def new_run_id() -> str:
     """A run label: the UTC start time as text, unique per call."""
     now = _dt.datetime.now(_dt.timezone.utc)
     return now.strftime("%Y-%m-%d-%H-%M-%S-%f") + "-" + uuid.uuid4().hex[:6]
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a result once to the shared folder and read it back.
+
+    Later steps then start from files that survive a lost executor, with a
+    short plan and size estimates taken from the files.
+    """
+    path = work_path(df.sparkSession, "steps", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -96,6 +96,13 @@ def test_with_neighbour_matches_lag_and_lead(spark):
     assert sorted(map(tuple, both.select("k", "t", "p", "n").collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_connected_components_of_a_long_chain(spark):
+    ids = [1, *range(300, 1, -1)]
+    chain = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    got = connected_components(spark.createDataFrame([(i,) for i in (*ids, 900)], "id long"), chain)
+    assert {(r.component, r["count"]) for r in got.groupBy("component").count().collect()} == {(1, 300), (900, 1)}
+
+
 def test_connected_components_match_union_find(spark):
     rnd = random.Random(11)
     edges = [(rnd.randint(1, 300), rnd.randint(1, 300)) for _ in range(180)]
@@ -103,7 +110,7 @@ def test_connected_components_match_union_find(spark):
     nodes = list(range(1, 320))
     got = {r.id: r.component for r in connected_components(
         spark.createDataFrame([(n,) for n in nodes], "id long"),
-        spark.createDataFrame(edges, "src long, dst long"), hub_share=0.05).collect()}
+        spark.createDataFrame(edges, "src long, dst long")).collect()}
     assert got == brute.components(nodes, edges)
 
 

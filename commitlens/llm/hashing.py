@@ -39,6 +39,14 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
 
+def single_spaced(data: np.ndarray) -> np.ndarray:
+    """The words of ``data`` joined by one space each."""
+    inside = ~_SPACE[data]
+    ends = np.append(False, inside[:-1] & ~inside[1:]) if len(data) else inside
+    out = np.where(inside, data, np.uint8(0x20))[inside | ends]
+    return out[:-1] if len(out) and out[-1] == 0x20 else out
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly; equal values stay equal."""
     values = values ^ (values >> np.uint64(33))

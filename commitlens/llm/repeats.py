@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlens.llm.hashing import PIECE, Substrings, as_bytes, leftmost_smallest
-from commitlens.llm.tables import written
+from commitlens.session import stored
 
 #: NULL ids sort before all others.
 NO_ID = -(1 << 63)
@@ -119,11 +119,11 @@ def repeated_windows(docs: DataFrame, tokens: Tokens, order: Order, size: int, w
     group of equal ones (by id, then position) isn't reported.
     """
     runs = _runs(docs, tokens, order, size, width, back)
-    cores = written(runs.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.min("span").alias("a"), F.max("span").alias("b"))
+    cores = stored(runs.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.min("span").alias("a"), F.max("span").alias("b"))
                     .where("n > 1").select("core", (F.col("a") != F.col("b")).alias("mixed")), "cores")
-    shared = written(runs.join(cores, "core"), "shared-runs")
+    shared = stored(runs.join(cores, "core"), "shared-runs")
     place = F.struct("_id", "_text", "lo", "hi")
-    spans = written(shared.groupBy("core", "span", "mixed").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")),
+    spans = stored(shared.groupBy("core", "span", "mixed").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")),
                     "spans")
     if keep_first:
         whole = (shared.join(spans.select("core", "span", "first"), ["core", "span"])
@@ -133,13 +133,13 @@ def repeated_windows(docs: DataFrame, tokens: Tokens, order: Order, size: int, w
     # One run of each distinct span stands for all its copies.
     listed = (spans.where("mixed").select("first.*", "n").groupBy(*KEYS)
               .agg(F.collect_list(F.struct("lo", "hi")).alias("runs")))
-    windows = written(_windows(docs.join(listed, KEYS), tokens, size), "windows")
+    windows = stored(_windows(docs.join(listed, KEYS), tokens, size), "windows")
     if keep_first:
         first = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*KEYS, "at")).alias("first"))
-        single = (windows.join(written(first.where("n > 1"), "first-windows"), "window")
+        single = (windows.join(stored(first.where("n > 1"), "first-windows"), "window")
                   .where(F.struct(*KEYS, "at") > F.col("first")))
     else:
-        twice = written(windows.groupBy("window").count().where("count > 1").select("window"), "repeated-windows")
+        twice = stored(windows.groupBy("window").count().where("count > 1").select("window"), "repeated-windows")
         single = windows.join(twice, "window")
     found = (whole.select(*KEYS, "lo", "hi")
              .unionByName(single.select(*KEYS, F.col("at").alias("lo"), F.col("at").alias("hi"))))

@@ -1,14 +1,10 @@
-"""Reading the corpus tables, and writing intermediate results to the shared folder."""
+"""Reading the corpus tables."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlens.session import work_path
-
 #: Java's pattern for one word; every character but space and the control white space belongs to words.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -17,17 +13,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """Write a result once to the folder all executors share, and read it back.
-
-    Later steps then start from files that survive a lost executor, with a
-    short plan and true size estimates.
-    """
-    path = work_path(df.sparkSession, "corpus", f"{label}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fold(column: str, parts: int):
     """The crc32 of an id as text, modulo ``parts``; rows without an id fall in fold 0."""
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % parts, F.lit(0))

@@ -102,34 +102,53 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most_copies: int = 2,
-            doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+def _keys(docs: DataFrame, doc_id: str, text: str, source: str) -> list[Column]:
+    """Id, source and size of each row. A struct with a NULL inside equals itself and sorts last, so NULL sources join."""
+    size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
+    named = F.struct(F.col(source).isNull().alias("missing"), F.col(source).alias("name"))
+    return [F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("id"), named.alias("source"), size.alias("size")]
+
+
+def copies_of(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most_copies: int = 2,
+              doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """``(id, source, size, rows, source_size, target, copies)``: one row per distinct id, source and size."""
+    sized = stored(docs.select(*_keys(docs, doc_id, text, source)), "sizes")
+    targets = stored(source_targets(sized, weights, share, most_copies), "targets")
+    rows = sized.groupBy("id", "source", "size").agg(F.count(F.lit(1)).alias("rows"))
+    expected = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    planned = stored(rows.join(targets, "source").withColumn("whole", F.floor(expected + 1e-9))
+                     .withColumn("open", expected - F.col("whole")), "planned")
+    extra = round_copies(planned.where("open > 1e-9")
+                         .select("source", "size", F.xxhash64("id", "size", "source").alias("draw"), "id", "open"))
+    copies = (F.col("whole") + F.coalesce("extra", F.lit(0))).cast("int")
+    return (planned.join(extra, ["id", "source", "size"], "left")
+            .select("id", "source", "size", "rows", "source_size", "target", copies.alias("copies")))
+
+
+def mixture(docs: DataFrame, **options) -> DataFrame:
     """How often the mix takes each document: one row per row of ``docs``.
 
     Returns ``doc_id, source, size, source_size, target, copies, taken``, where
     ``size`` is the number of words and ``taken`` is ``copies`` times it.
     Rows that agree in id, source and size are decided together. NULL texts
     have no words, NULL sources are one source, and texts without words are
-    never taken.
+    never taken. Options are those of ``copies_of``.
     """
-    # A struct with a NULL inside equals itself and sorts last, so NULL sources join and order like any other.
-    named = F.struct(F.col(source).isNull().alias("missing"), F.col(source).alias("name"))
-    sized = stored(docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("id"), named.alias("source"),
-                               F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
-    targets = stored(source_targets(sized, weights, share, most_copies), "targets")
-    rows = sized.groupBy("id", "source", "size").agg(F.count(F.lit(1)).alias("rows"))
-    expected = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    planned = stored(rows.join(targets, "source")
-                     .withColumn("whole", F.floor(expected + 1e-9)).withColumn("open", expected - F.col("whole")), "planned")
-    open_items = planned.where("open > 1e-9").select("source", "size", F.xxhash64("id", "size", "source").alias("draw"), "id", "open")
-    extra = round_copies(open_items)
-    copies = (F.col("whole") + F.coalesce("extra", F.lit(0))).cast("int")
-    return (planned.join(extra, ["id", "source", "size"], "left").withColumn("copies", copies)
+    return (copies_of(docs, **options)
             .select(F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), F.col("source.name").alias("source"), "size",
                     "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"),
                     F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))).alias("row")).drop("row"))
 
 
+def mixed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, with ``copies``: how often each is to be read."""
+    docs = docs.drop("copies")
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    taken = copies_of(docs, doc_id=doc_id, text=text, source=source, **options).where("copies > 0").select("id", "source", "size", "copies")
+    return (docs.select(*_keys(docs, doc_id, text, source), whole).join(taken, ["id", "source", "size"])
+            .select("doc.*", "copies"))
+
+
 def mixture_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words a weighted mix of one and a half times the corpus takes from each document."""
     return mixture(read_table(spark, data_dir, "documents"))

@@ -54,7 +54,9 @@ def decimal_value(s: Column | str) -> Column:
     """
     raw = _col(s)
     t = strip_space(raw)
-    return F.when((raw != "") & t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
+    number = F.when((raw != "") & t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
+    # Digits beyond the range of a double read as infinite.
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
 
 
 def location_tokens(s: Column | str) -> Column:

@@ -72,13 +72,14 @@ def size_shuffles(spark: SparkSession, data_dir: str, target_bytes: int = TARGET
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. If it is unset on a
+    Reads ``spark.checkpoint.dir`` from the session, else the folder given to
+    ``setCheckpointDir``. If both are unset on a
     local master, a fresh local folder is made once per session and registered
     as the checkpoint folder; on a cluster that would scatter files over
     machine-local disks, so an unset setting is an error there.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         try:
             root = spark.conf.get("commitlens.work.dir")

@@ -10,6 +10,7 @@ write fails rather than replace an existing folder, and nothing is deleted.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +18,11 @@ from pyspark.sql import types as T
 _COMMIT_SCHEMA = T.StructType([T.StructField("version", T.StringType())])
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is there yet; any other failure is a real one."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def replace_table(df: DataFrame, root: str, version: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root`` and commit it.
 
@@ -37,8 +43,10 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     """The newest committed version at ``root``, or None."""
     try:
         commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{root}/_commits/*")
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if is_missing_path(error):
+            return None
+        raise
     row = commits.agg(F.max("version").alias("v")).first()
     return row["v"] if row else None
 
@@ -62,7 +70,7 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | str) -> Dat
     return spark.read.schema(schema).json(path)
 
 
-# Run store: curve rows appended under cohort and run id, never rewritten.
+# Run store: each run has its own folder under cohort and run id, never rewritten.
 RUN_SCHEMA = T.StructType([
     T.StructField("commit_days_since", T.IntegerType()),
     T.StructField("n_commits", T.LongType()),
@@ -73,17 +81,15 @@ RUN_SCHEMA = T.StructType([
 
 
 def append_run(curve: DataFrame, store: str, cohort: str, run_id: str) -> None:
-    """Append one curve run to the store partitioned by cohort and run id."""
-    rows = curve.select(
-        F.col("commit_days_since").cast("int"), F.col("n_commits").cast("bigint"),
-        F.col("n_users").cast("bigint"), F.lit(cohort).alias("cohort"), F.lit(run_id).alias("run_id"))
-    rows.write.mode("append").partitionBy("cohort", "run_id").parquet(store)
+    """Add one curve run to the store; runs written at the same time share no folder."""
+    rows = curve.select(F.col("commit_days_since").cast("int"), F.col("n_commits").cast("bigint"), F.col("n_users").cast("bigint"))
+    rows.write.mode("error").parquet(f"{store}/cohort={cohort}/run_id={run_id}")
 
 
 def read_runs(spark: SparkSession, store: str, run_ids: list[str]) -> DataFrame:
-    """Rows of the chosen runs only; the filter prunes partitions of other runs."""
-    runs = spark.read.schema(RUN_SCHEMA).parquet(store)
-    return runs.where(F.col("run_id").isin(run_ids)).select(
+    """Rows of the chosen runs; other runs' folders aren't looked into."""
+    folders = [f"{store}/cohort=*/run_id={run_id}" for run_id in run_ids]
+    return spark.read.schema(RUN_SCHEMA).option("basePath", store).parquet(*folders).select(
         "cohort", "run_id", "commit_days_since", "n_commits", "n_users")
 
 

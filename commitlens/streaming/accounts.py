@@ -17,7 +17,7 @@ from commitlens.sources.store import read_current
 from commitlens.streaming.runner import run_available, versioned_writer
 
 
-def account_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def account_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Account records arriving as Parquet part files in ``source_dir``."""
     return (spark.readStream.schema(schemas.ACCOUNT).option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(source_dir))
@@ -43,7 +43,7 @@ def language_popularity_stream(stream: DataFrame) -> DataFrame:
 
 
 def run_commit_hours(spark: SparkSession, source_dir: str, checkpoint: str, table_root: str,
-                     max_files_per_trigger: int = 1) -> DataFrame:
+                     max_files_per_trigger: int = 1000) -> DataFrame:
     """Bring the hour counts up to date with what has arrived; return the stored result."""
     stream = account_stream(spark, source_dir, max_files_per_trigger)
     run_available(commit_hours_stream(stream), checkpoint, versioned_writer(table_root))
@@ -51,7 +51,7 @@ def run_commit_hours(spark: SparkSession, source_dir: str, checkpoint: str, tabl
 
 
 def run_language_popularity(spark: SparkSession, source_dir: str, checkpoint: str, table_root: str,
-                            max_files_per_trigger: int = 1) -> DataFrame:
+                            max_files_per_trigger: int = 1000) -> DataFrame:
     """Bring the language counts up to date with what has arrived; return the stored result."""
     stream = account_stream(spark, source_dir, max_files_per_trigger)
     run_available(language_popularity_stream(stream), checkpoint, versioned_writer(table_root))

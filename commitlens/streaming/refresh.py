@@ -18,14 +18,14 @@ from commitlens.sources.store import current_version, read_current
 from commitlens.streaming.runner import run_available, versioned_writer
 
 
-def refresh_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def refresh_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Crawl rows arriving as Parquet part files in ``source_dir``."""
     return (spark.readStream.schema(schemas.REFRESH).option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(source_dir))
 
 
 def merge_stream(spark: SparkSession, accounts: DataFrame, source_dir: str, checkpoint: str, table_root: str,
-                 max_files_per_trigger: int = 1) -> DataFrame:
+                 max_files_per_trigger: int = 1000) -> DataFrame:
     """Upsert arriving crawls into the account table at ``table_root``; return the table.
 
     Each micro-batch rewrites only the buckets of the ids it holds.
@@ -57,7 +57,7 @@ def crawl_accounts_per_window(stream: DataFrame) -> DataFrame:
 
 
 def run_crawl_volume(spark: SparkSession, source_dir: str, checkpoint: str, table_root: str,
-                     max_files_per_trigger: int = 1) -> DataFrame:
+                     max_files_per_trigger: int = 1000) -> DataFrame:
     """Bring hourly crawl volumes up to date with what has arrived; return the stored result.
 
     Two streaming aggregates, each keeping one small row per window in its

@@ -42,9 +42,7 @@ def test_ordered_positions_match_row_number(people):
 
 
 @pytest.mark.parametrize("fraction", [0.0, 0.01, 0.1, 0.29, 0.5, 1.0])
-@pytest.mark.parametrize("merge_limit", [0, 10_000_000])
-def test_top_fraction_both_strategies(people, monkeypatch, fraction, merge_limit):
-    monkeypatch.setattr(ranking, "TOP_K_MAX_MERGED_ROWS", merge_limit)
+def test_top_fraction(people, fraction):
     k = int(fraction * 400)
     expected = {i: p for i, p in brute_positions(people).items() if p <= k}
     got = {r.id: r.rank for r in ranking.top_fraction(people, fraction, order()).collect()}

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from commitlens import schemas
@@ -21,6 +23,7 @@ from commitlens.sources.store import (
     buckets_for,
     buckets_of_keys,
     current_buckets,
+    current_version,
     read_current,
     read_runs,
     replace_table,
@@ -240,6 +243,45 @@ def test_history_extended_in_two_deliveries_equals_one_build(spark):
     assert got == expected
 
 
+def test_late_crawl_splits_a_run_of_equal_profiles(spark):
+    accounts, crawls = accounts_df(spark), refresh_df(spark)
+    one = crawls.where("id = 6").limit(1).drop("crawled_at", "followers", "id")
+    at = lambda day, followers: one.selectExpr(
+        "777 AS id", f"TIMESTAMP '2021-08-0{day} 00:00:00' AS crawled_at", f"CAST({followers} AS BIGINT) AS followers", "*").select(crawls.columns)
+    root = folder("late-crawl")
+    refresh.write_history(spark, accounts, at(1, 10).unionByName(at(5, 10)), root, buckets=2)
+    refresh.extend_history(spark, accounts, at(3, 20), root)
+    versions = refresh.read_history(spark, root).where("id = 777").orderBy("valid_from").collect()
+    assert [r.followers for r in versions] == [10, 20, 10]
+
+
+def test_curve_runs_written_at_once_are_all_complete(spark):
+    store = f"{folder('parallel-runs')}/runs"
+    curve = spark.range(400).selectExpr("CAST(id AS INT) AS commit_days_since", "id AS n_commits", "400L AS n_users").repartition(8)
+    runs = [f"r{i}" for i in range(8)]
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda r: append_run(curve, store, "all", r), runs))
+    counts = read_runs(spark, store, runs).groupBy("run_id").count().collect()
+    assert {(r.run_id, r["count"]) for r in counts} == {(r, 400) for r in runs}
+
+
+def test_suite_lists_reports_without_their_tables(spark):
+    data = f"{folder('no-refresh')}/data"
+    read_accounts(spark, scale_dir("sf0.001")).limit(50).write.parquet(f"{data}/accounts.parquet")
+    chosen = {"activity_totals": activity.activity_totals_job, "stale_refresh_rows": refresh.stale_refresh_rows_job}
+    lines = {r.report: r.path for r in run_suite(spark, data, folder("suite"), "2021-07-17", chosen).collect()}
+    assert lines["activity_totals"] and lines["stale_refresh_rows"] is None
+
+
+def test_unreadable_commit_record_is_an_error(spark):
+    root = folder("unreadable")
+    os.makedirs(f"{root}/_commits/1")
+    with open(f"{root}/_commits/1/part-0.json.gz", "w") as f:
+        f.write("not compressed")
+    with pytest.raises(Exception):
+        current_version(spark, root)
+
+
 def test_bucket_count_follows_table_size():
     assert buckets_for(0) == 1 and buckets_for(1) == 1
     assert buckets_for(2_500_000) == 3

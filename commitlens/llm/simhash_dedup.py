@@ -173,7 +173,9 @@ def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
         found = np.unique(links_under_keys(keys, prints, distance), axis=0).view(np.int64)
         return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["src", "dst"])
 
-    keys = prints.select("fingerprint").mapInArrow(keyed, "key long, fingerprint long")
+    # Each fingerprint yields many keys, so even a small table is spread over all cores first.
+    spread = prints.select("fingerprint").repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    keys = spread.mapInArrow(keyed, "key long, fingerprint long")
     return keys.repartition("key").sortWithinPartitions("key").mapInArrow(linked, "src long, dst long").distinct()
 
 

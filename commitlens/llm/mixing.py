@@ -70,14 +70,15 @@ def _round_pair(state: Column, item: Column) -> Column:
 
 def _round_blocks(items: DataFrame, group: list[str]) -> DataFrame:
     """One row per block of about ``BLOCK`` items: its source, decided items and open one."""
-    sizes = items.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    blocks = (items.join(sizes, group)
-              .groupBy(*group, F.pmod("draw", "blocks").alias("block"))
+    sizes = stored(items.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")), "block-counts")
+    # Without this shuffle by block, all blocks of a large source would stay in the task that joined them.
+    blocks = (items.join(sizes, group).withColumn("block", F.pmod("draw", "blocks")).repartition(*group, "block")
+              .groupBy(*group, "block")
               .agg(F.sort_array(F.collect_list(F.struct("size", "draw", "id", "open"))).cast(f"array<{_ITEM}>").alias("items")))
     start = F.struct(F.col("items")[0].alias("open"),
                      F.expr("CAST(array() AS array<struct<id:bigint,size:bigint,extra:int>>)").alias("done"))
     typed = start.cast(f"struct<open:{_ITEM},done:array<struct<id:bigint,size:bigint,extra:int>>>")
-    rounded = F.aggregate(F.slice("items", 2, BLOCK * 1000), typed, _round_pair)
+    rounded = F.aggregate(F.slice("items", 2, F.size("items")), typed, _round_pair)
     return blocks.select("source", rounded.alias("r")).select("source", "r.open", "r.done")
 
 

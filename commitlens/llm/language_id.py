@@ -24,8 +24,10 @@ DIMENSIONS = 4096
 #: At most about this many documents of each language are clustered; corpus statistics cover all.
 FIT_PER_LANGUAGE = 400
 CENTROIDS = 3
-#: Texts less similar than this to every centroid are rejected.
-LEAST_SIMILARITY = 0.1
+#: Texts of ``LONG`` characters less similar than this to every centroid are rejected. Shorter ones share fewer
+#: n-grams with any centroid, so the bound falls with the root of their length.
+LEAST_SIMILARITY = 0.15
+LONG = 1000
 UNDETERMINED = "und"
 #: ASCII letters and all bytes of other characters.
 _IN_WORDS = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)])
@@ -92,6 +94,11 @@ class LanguageModel:
         best = int(np.argmax(cosines))
         return self.languages[best], float(np.clip(cosines[best], 0, 1))
 
+    def rejects(self, text: str | None, least: float = LEAST_SIMILARITY) -> bool:
+        """Whether a text is far from every centroid for its length, or has no letter."""
+        language, cosine = self.predict(text)
+        return language == UNDETERMINED or cosine < least * min(1.0, len(text) / LONG) ** 0.5 and len(text) > 2
+
 
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = FIT_PER_LANGUAGE,
         centroids: int = CENTROIDS) -> LanguageModel:
@@ -140,8 +147,7 @@ def drop_rejected(docs: DataFrame, model: LanguageModel, least: float = LEAST_SI
     """The rows of ``docs`` whose text is in a known language."""
     def keep(batches):
         for batch in batches:
-            found = [model.predict(t.as_py()) for t in batch.column(text)]
-            yield batch.filter(pa.array([name != UNDETERMINED and score >= least for name, score in found], pa.bool_()))
+            yield batch.filter(pa.array([not model.rejects(t.as_py(), least) for t in batch.column(text)], pa.bool_()))
     return docs.mapInArrow(keep, docs.schema)
 
 

@@ -46,6 +46,8 @@ def usable(rows: DataFrame, vector_id: str, vector: str) -> DataFrame:
 def _best(links: DataFrame, of: str, other: str, n: int) -> DataFrame:
     """The ``n`` links of each ``of`` with the largest score; equal scores go to the smaller id."""
     order = Window.partitionBy(of).orderBy(F.desc("score"), other)
+    # A pair met in two groups can have scores that differ in the last bit.
+    links = links.groupBy(of, other).agg(*[F.max(c).alias(c) for c in links.columns if c not in (of, other)])
     return links.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).drop("rank")
 
 
@@ -88,7 +90,7 @@ def first_graph(nodes: DataFrame, dimension: int, n_nodes: int) -> DataFrame:
     celled = nodes.select("node", "v").mapInArrow(cells, "cell long, node long, v array<double>")
     sizes = celled.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / (2 * BLOCK)).alias("blocks"))
     blocks = celled.join(sizes, "cell").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    return _best(_within_groups(blocks, ["cell", "block"], NEIGHBOURS).distinct(), "a", "b", NEIGHBOURS)
+    return _best(_within_groups(blocks, ["cell", "block"], NEIGHBOURS), "a", "b", NEIGHBOURS)
 
 
 def improve(graph: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -96,7 +98,7 @@ def improve(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     incoming = _best(graph, "b", "a", NEIGHBOURS).select(F.col("b").alias("hub"), F.col("a").alias("node"))
     around = graph.select(F.col("a").alias("hub"), F.col("b").alias("node")).unionByName(incoming).distinct()
     met = _within_groups(around.join(nodes.select("node", "v"), "node"), ["hub"], NEIGHBOURS // 2)
-    return _best(graph.unionByName(met).distinct(), "a", "b", NEIGHBOURS)
+    return _best(graph.unionByName(met), "a", "b", NEIGHBOURS)
 
 
 def neighbour_graph(nodes: DataFrame) -> DataFrame:

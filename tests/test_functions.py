@@ -39,7 +39,8 @@ def test_location_key_cases(spark):
     assert got == dict(LOCATION_CASES)
 
 
-@pytest.mark.parametrize("text,value", [("1e400", None), ("-1e400", None), 
+@pytest.mark.parametrize("text,value", [
+    ("1e400", None), ("-1e400", None),
     ("150000", 150000.0), (" 2.5e5 ", 250000.0), ("150000.0", 150000.0), (".5", 0.5), ("-3", -3.0),
     ("", None), ("n/a", None), ("nan", None), ("NaN", None), ("Infinity", None), ("1,000", None),
     ("Population", None), ("12d", None), (None, None),

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Location text is cut at every comma-and-space, space, underscore, hyphen
 # or exclamation mark; empty pieces are kept.
@@ -99,3 +102,27 @@ FIRST_OF_SEVERAL_WORDS = r"^\s*(\S+)\s+\S"
 def city_prefix(s: Column | str) -> Column:
     """First word of a name with two or more words, else NULL (one regex, no arrays)."""
     return F.nullif(F.regexp_extract(_col(s), FIRST_OF_SEVERAL_WORDS, 1), F.lit(""))
+
+
+def lower_words(s: Column | str) -> Column:
+    """Lower-cased words: the longest runs of letters, combining marks and decimal digits."""
+    return F.regexp_extract_all(F.lower(_col(s)), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0)
+
+
+@F.arrow_udf(StringType())
+def _without_marks(texts: pa.Array) -> pa.Array:
+    def strip(text: str | None) -> str | None:
+        return text and "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c)[0] != "M")
+    return pa.array([strip(t) for t in texts.to_pylist()], pa.string())
+
+
+def plain_form(s: Column | str) -> Column:
+    """Lower-cased text without accents; whatever isn't a letter or digit is a single space between words.
+
+    Spark has no canonical decomposition, so texts beyond ASCII, and only
+    their content, pass through Python.
+    """
+    lowered = F.lower(_col(s))
+    beyond_ascii = F.when(lowered.rlike(r"[^\x00-\x7F]"), lowered)
+    letters = F.coalesce(_without_marks(beyond_ascii), lowered)
+    return F.trim(F.regexp_replace(letters, r"[^\p{L}\p{Nd}]+", " "))

@@ -64,3 +64,29 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ids = (nodes.select("id").unionByName(edges.select(F.col("src").alias("id")))
            .unionByName(edges.select(F.col("dst").alias("id"))).distinct())
     return ids.join(roots, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+
+
+def link_scores(nodes: DataFrame, links: DataFrame, damping: float = 0.85, precision: float = 0.002) -> DataFrame:
+    """``(id, score)``: PageRank of ``nodes(id)`` over distinct ``links(src, dst)``; scores add up to 1.
+
+    Nodes without outgoing links spread their score evenly, which only scales
+    all scores alike. So the scores are summed up over walks of growing length
+    and scaled at the end. What longer walks could still add to a node, relative
+    to its score, is at most about its last gain times the mean length of the
+    walks so far; the sum ends when that is below ``precision`` for every node.
+    """
+    out = links.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
+    shares = stored(links.join(out, "src"), "link-shares")
+    one = F.lit(1.0)
+    state = stored(nodes.select("id", one.alias("score"), one.alias("lengths"), one.alias("gain")), "link-scores")
+    steps = 1
+    while True:
+        steps += 1
+        gains = (shares.join(state.where("gain > 0").select(F.col("id").alias("src"), "gain"), "src")
+                 .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("gain") * F.col("share")).alias("new")))
+        new = F.coalesce("new", F.lit(0.0))
+        state = stored(state.join(gains, "id", "left").select(
+            "id", (F.col("score") + new).alias("score"), (F.col("lengths") + steps * new).alias("lengths"), new.alias("gain")), "link-scores")
+        last, length, total = state.agg(F.max(F.col("gain") / F.col("score")), F.max(F.col("lengths") / F.col("score")), F.sum("score")).first()
+        if total is None or last * length <= precision:
+            return state.select("id", (F.col("score") / F.lit(total)).alias("score"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from commitlens.functions.arrays import clip_tokens, count_elements, date_tokens, day_offsets
+from commitlens.functions.arrays import clip_tokens, count_elements, date_tokens, day_offsets, present_dates
 from commitlens.functions.dates import (
     CURVE_END_DAY,
     ESTABLISHED_CUTOFF_DAY,
@@ -164,6 +164,31 @@ def monthly_commit_volume(accounts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_commits"), F.count_distinct("id").alias("n_users")))
 
 
+def commit_survival(accounts: DataFrame, threshold: int = 100, silence_days: int = 365) -> DataFrame:
+    """Kaplan-Meier curve of how long users keep committing, for all and for popular users.
+
+    A user's span runs from the first to the last commit date. Users whose last
+    commit lies more than ``silence_days`` before the snapshot have stopped; the
+    others count as at risk for as long as they have been seen. Users are
+    counted per span first, so the windows see at most one row per day.
+    """
+    dates = F.filter(present_dates(F.col("commit_list.generate_at")), _in_git_era)
+    users = (valid_users(accounts.withColumn("dates", dates), "followers",
+                         F.array_min("dates").alias("first_day"), F.array_max("dates").alias("last_day"))
+             .where(F.col("last_day").isNotNull()))
+    everyone, popular = F.lit("all"), F.lit("popular")
+    cohorts = F.when(F.col("followers") >= threshold, F.array(everyone, popular)).otherwise(F.array(everyone))
+    stopped = F.datediff(F.to_date(F.lit(SNAPSHOT_DAY)), "last_day") > silence_days
+    spans = (users.select(F.explode(cohorts).alias("cohort"), F.datediff("last_day", "first_day").alias("days"),
+                          stopped.alias("stopped"))
+             .groupBy("cohort", "days").agg(F.count(F.lit(1)).alias("n"), F.count_if("stopped").cast("bigint").alias("n_stopped")))
+    at_risk = F.sum("n").over(Window.partitionBy("cohort").orderBy(F.desc("days")))
+    so_far = Window.partitionBy("cohort").orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (spans.withColumn("n_at_risk", at_risk).where(F.col("n_stopped") > 0)
+            .select("cohort", "days", "n_at_risk", "n_stopped",
+                    F.product(1 - F.col("n_stopped") / F.col("n_at_risk")).over(so_far).alias("survival")))
+
+
 def approx_distinct_committers(accounts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Commits and approximately how many distinct committers per commit year.
 
@@ -295,6 +320,10 @@ def monthly_commit_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_commit_volume(read_accounts(spark, data_dir))
 
 
+def commit_survival_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return commit_survival(read_accounts(spark, data_dir))
+
+
 def commit_streaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return commit_streaks(read_accounts(spark, data_dir))
 
@@ -389,3 +418,17 @@ runs AS (SELECT id, min(day) AS start_day, count(*) AS len FROM k GROUP BY id, i
 SELECT id, len::INTEGER AS longest_streak_days, start_day AS streak_start
 FROM runs QUALIFY row_number() OVER (PARTITION BY id ORDER BY len DESC, start_day) = 1
 """
+
+COMMIT_SURVIVAL_SQL = f"""
+WITH c AS (SELECT id, followers, {_DAY.format('c.generate_at')} AS d
+           FROM (SELECT id, followers, unnest(commit_list) AS c FROM ({_VALID}))),
+u AS (SELECT id, any_value(followers) AS followers, max(d) - min(d) AS days, DATE '2021-07-17' - max(d) > 365 AS stopped
+      FROM c WHERE d BETWEEN DATE '2005-04-07' AND DATE '2021-07-17' GROUP BY id),
+m AS (SELECT 'all' AS cohort, days, stopped FROM u
+      UNION ALL SELECT 'popular', days, stopped FROM u WHERE followers >= 100),
+s AS (SELECT cohort, days, count(*) FILTER (WHERE stopped) AS n_stopped,
+             sum(count(*)) OVER (PARTITION BY cohort ORDER BY days DESC) AS n_at_risk FROM m GROUP BY cohort, days)
+SELECT cohort, days::INTEGER AS days, n_at_risk::BIGINT AS n_at_risk, n_stopped::BIGINT AS n_stopped,
+       product(1 - n_stopped / n_at_risk) OVER (PARTITION BY cohort ORDER BY days) AS survival
+FROM s WHERE n_stopped > 0
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from commitlens import schemas
 from commitlens.sources.store import read_current, replace_table
+from commitlens.sources.tables import table_path
 
 CORRUPT = "_corrupt_record"
 
@@ -38,6 +39,25 @@ def dump_part_sample(spark: SparkSession, path: str, part_glob: str = "part-0000
     return scan_accounts_json(spark, path, path_glob=part_glob)
 
 
+def dump_lines_sample(lines: DataFrame, parts: str | None = None) -> DataFrame:
+    """Records of some part files of a dump kept as ``(part_file, line_no, line)``, damaged lines included.
+
+    ``parts`` is a LIKE pattern of part file names; the first part file by
+    default. A line that isn't a fitting record keeps its text in
+    ``damaged_line``, and whatever fields could be read. Blank lines are left out.
+    """
+    chosen = F.col("part_file").like(parts) if parts else F.col("part_file") == lines.agg(F.min("part_file")).scalar()
+    record = F.from_json("line", T.StructType([*schemas.ACCOUNT.fields, T.StructField(CORRUPT, T.StringType())]),
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return (lines.where(chosen & (F.trim("line") != "")).select("part_file", "line_no", record.alias("r"))
+            .select("part_file", "line_no", *[f"r.{c}" for c in schemas.ACCOUNT_COLUMNS], F.col(f"r.{CORRUPT}").alias("damaged_line")))
+
+
+def dump_part_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first part file of the stored dump lines."""
+    return dump_lines_sample(spark.read.parquet(table_path(data_dir, "dump_lines")))
+
+
 def _field_mismatch_reason() -> F.Column:
     """Names of the top-level fields present in the raw text but unreadable as declared."""
     checks = []

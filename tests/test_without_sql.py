@@ -16,7 +16,7 @@ from commitlens.operators.cohorts import valid_users
 from commitlens.plans import activity, influence, profiles, refresh, segments
 from commitlens.plans.refresh import dump_table, upsert_profiles
 from commitlens.plans.suite import run_suite
-from commitlens.sources.dump import ingest_account_dump, split_dump
+from commitlens.sources.dump import dump_lines_sample, ingest_account_dump, split_dump
 from commitlens.sources.store import (
     append_run,
     bucket_count,
@@ -28,7 +28,7 @@ from commitlens.sources.store import (
     read_runs,
     replace_table,
 )
-from commitlens.sources.tables import read_accounts
+from commitlens.sources.tables import read_accounts, table_path
 from commitlens.streaming import accounts as account_streams
 from commitlens.streaming import refresh as refresh_streams
 from conftest import scale_dir
@@ -96,15 +96,41 @@ def test_follower_regression_matches_numpy(spark):
         assert got[term].n_users == len(rows)
 
 
-def test_hirable_classifier_held_out_accuracy(spark):
-    profiles_df = segments.activity_profiles(read_accounts(spark, scale_dir("sf0.1")))
-    held_out = F.xxhash64("id") % 5 == 0
-    scored, _ = segments.fit_hirable_classifier(profiles_df, train=profiles_df.where(~held_out))
-    test = scored.join(profiles_df.where(held_out).select("id"), "id").collect()
-    accuracy = sum(r.prediction == r.hirable_label for r in test) / len(test)
-    majority = max(sum(r.hirable_label for r in test), sum(1 - r.hirable_label for r in test)) / len(test)
-    assert accuracy >= majority - 0.02
-    assert all(0.0 <= r.probability <= 1.0 for r in test)
+def auc(rows) -> float:
+    """Share of (hirable, other) pairs that the probability puts in order."""
+    ranks = rankdata([r.probability for r in rows])
+    hits = np.array([r.hirable_label for r in rows], bool)
+    n = hits.sum()
+    return (ranks[hits].sum() - n * (n + 1) / 2) / (n * (len(rows) - n))
+
+
+def rankdata(values) -> np.ndarray:
+    """Ranks from 1; equal values share their mean rank."""
+    _, group, size = np.unique(values, return_inverse=True, return_counts=True)
+    return (np.cumsum(size) - (size - 1) / 2)[group]
+
+
+def test_hirable_classifier_tells_held_out_users_apart(spark):
+    table = spark.read.parquet(table_path(scale_dir("sf0.1"), "hirable_profiles"))
+    rows = segments.hirable_classifier(table).collect()
+    assert len({r.id for r in rows}) == len(rows) == valid_users(table).count()
+    held_out = [r for r in rows if r.held_out]
+    assert auc(held_out) > 0.75
+    for label in (0, 1):
+        assert np.mean([r.prediction == label for r in held_out if r.hirable_label == label]) > 0.6
+
+
+def test_dump_lines_sample_keeps_damaged_lines(spark):
+    # Made-up lines: a record, one with text for a count, a cut-off and a blank one, and another part.
+    lines = spark.createDataFrame([
+        ("part-1", 1, '{"id": 1, "login": "\\u00e9", "repo_list": []}'), ("part-1", 2, '{"id": 2, "followers": "many"}'),
+        ("part-1", 3, '{"id": 3, "lo'), ("part-1", 4, " "), ("part-2", 1, '{"id": 4, "undeclared": 1}'),
+    ], "part_file string, line_no long, line string")
+    first = {r.line_no: r for r in dump_lines_sample(lines).collect()}
+    assert first.keys() == {1, 2, 3}
+    assert (first[1].login, first[1].repo_list, first[1].damaged_line) == ("é", [], None)
+    assert first[2].damaged_line and first[3].damaged_line
+    assert [r.id for r in dump_lines_sample(lines, "%-2").collect()] == [4]
 
 
 def test_activity_clusters_assign_nearest_centre(spark):

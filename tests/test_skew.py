@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from commitlens.operators import joins
-from commitlens.plans import activity, languages, places, profiles
+from commitlens.plans import activity, languages, places, profiles, refresh
 from commitlens.plans.refresh import dump_table, upsert_profiles
 from conftest import assert_same_rows, duck_for, scale_dir
 from fixtures import accounts_df, refresh_df
@@ -44,3 +44,17 @@ def test_merge_without_broadcast_equals_broadcast_merge(spark, monkeypatch):
     broadcast = sorted_rows(upsert_profiles(dump_table(accounts), crawls))
     monkeypatch.setattr(joins.lookup_join, "__defaults__", (0, 0, False))
     assert sorted_rows(upsert_profiles(dump_table(accounts), crawls)) == broadcast
+
+
+def test_history_without_broadcast_reads_its_inputs_a_few_times(spark, monkeypatch):
+    monkeypatch.setattr(joins.lookup_join, "__defaults__", (0, 0, False))
+    history = refresh.refresh_profile_history(accounts_df(spark), refresh_df(spark))
+    assert history._jdf.queryExecution().optimizedPlan().collectLeaves().size() <= 12
+
+
+def test_rows_without_key_stay_in_a_split_left_join(spark):
+    probe = spark.createDataFrame([(1, "a"), (2, None), (3, "b"), (4, "a")], "i int, k string")
+    lookup = spark.createDataFrame([("a", 10), (None, 20)], "k string, v int")
+    joined = joins.skew_split_join(probe, lookup, "k", "left", 0.5).select("i", "k", "v")
+    assert sorted_rows(joined) == [(1, "a", 10), (2, None, None), (3, "b", None), (4, "a", 10)]
+    assert sorted_rows(joins.skew_split_join(probe, lookup, "k", "inner", 0.5).select("i")) == [(1,), (4,)]

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from collections.abc import Sequence
+from functools import cache
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # Location text is cut at every comma-and-space, space, underscore, hyphen
 # or exclamation mark; empty pieces are kept.
@@ -109,20 +109,21 @@ def lower_words(s: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(_col(s)), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0)
 
 
-@F.arrow_udf(StringType())
-def _without_marks(texts: pa.Array) -> pa.Array:
-    def strip(text: str | None) -> str | None:
-        return text and "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c)[0] != "M")
-    return pa.array([strip(t) for t in texts.to_pylist()], pa.string())
+@cache
+def _accented() -> tuple[str, str]:
+    """All characters that are one other character with marks, and those other characters."""
+    bases = {}
+    for c in map(chr, range(0x80, sys.maxunicode + 1)):
+        base = [d for d in unicodedata.normalize("NFD", c) if unicodedata.category(d)[0] != "M"]
+        if len(base) == 1 and base[0] != c:
+            bases[c] = base[0]
+    return "".join(bases), "".join(bases.values())
 
 
 def plain_form(s: Column | str) -> Column:
     """Lower-cased text without accents; whatever isn't a letter or digit is a single space between words.
 
-    Spark has no canonical decomposition, so texts beyond ASCII, and only
-    their content, pass through Python.
+    Korean syllables stay whole.
     """
-    lowered = F.lower(_col(s))
-    beyond_ascii = F.when(lowered.rlike(r"[^\x00-\x7F]"), lowered)
-    letters = F.coalesce(_without_marks(beyond_ascii), lowered)
+    letters = F.regexp_replace(F.translate(F.lower(_col(s)), *_accented()), r"\p{M}+", "")
     return F.trim(F.regexp_replace(letters, r"[^\p{L}\p{Nd}]+", " "))

@@ -1,12 +1,17 @@
 """Language-model scores of documents, by prediction by partial matching (PPM).
 
-The model is a trie of byte contexts up to five symbols long, counted over all
-training texts. A symbol seen in the longest context gets its share there. One
-not seen escapes to the next shorter context, with a probability estimated from
-how many different symbols the context has shown (method C), and the symbols
-that the longer context has seen are excluded there, so that no probability is
-lost on them. A text's score is the log of its probability, the negative of its
-code length.
+The model counts byte contexts up to five symbols long over all training texts.
+A symbol seen in the longest context gets its share there. One not seen escapes
+to the next shorter context, with a probability estimated from how many
+different symbols the context has shown (method C), and the symbols that the
+longer context has seen are excluded there, so that no probability is lost on
+them. A text's score is the log of its probability, the negative of its code
+length.
+
+The counts grow with the corpus, so they stay a table, dealt into shards by the
+last symbols of the context: a shard can back off on its own down to the short
+contexts, which the alphabet bounds and every task gets. Texts are scored in
+blocks. A block asks the shards for each different string in it once.
 
 Beside it stands a unigram word model as a baseline. Its word counts grow with
 the corpus, so only the commonest words travel to the tasks; all other words are
@@ -15,29 +20,32 @@ joined with their counts.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlens.llm.hashing import as_bytes, lower_ascii, single_spaced, word_bounds, word_hashes
+from commitlens.llm.hashing import as_bytes, lower_ascii, mix, single_spaced, word_bounds, word_hashes
 from commitlens.llm.tables import fold, read_table
 from commitlens.session import stored
 
-#: Symbols of the trie: one ends a text, one stands for all rare bytes, the others for the commonest bytes.
+#: Symbols of the model: one ends a text, one stands for all rare bytes, the others for the commonest bytes.
 SYMBOLS = 48
 ORDER = 5
 _END, _RARE = 0, 1
-#: The trie keeps strings that occur twice and at least once in so many symbols, which bounds its size for any corpus.
-KEPT_SHARE = 1 << 26
+#: Contexts up to this order are known to every task; longer ones that end in the same ``SHORT + 1`` symbols share a shard.
+SHORT = 2
+SHARDS = 256
+#: Different strings are gathered from about this many symbols at a time.
+BLOCK = 1 << 23
 #: Counts of this many of the commonest words are sent to the tasks.
 COMMON_WORDS = 1 << 16
 _END_TOKEN = np.int64(0)
 _AT_ONCE = 1 << 19
-_tries = {}
 
 
 def normal_text(text: str | None) -> np.ndarray:
@@ -52,7 +60,7 @@ def byte_symbols(counts: np.ndarray) -> np.ndarray:
     return symbols
 
 
-def context_codes(texts: list[np.ndarray], symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def context_codes(texts: Iterable[np.ndarray], symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """``(text number, code)`` of each symbol and each end: the symbol and the ``ORDER`` before it as one number.
 
     Every text starts after ends alone. Texts come in pieces of bounded size.
@@ -123,58 +131,97 @@ class NumberMap:
         return known, out
 
 
-def code_lengths(codes: np.ndarray, counts: np.ndarray) -> tuple[list[NumberMap], list[NumberMap]]:
-    """Per order, log10 probabilities of the symbols seen in a context, and log10 weights of escaping from it.
+def merged(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different codes in order, each with the sum of its counts."""
+    by = np.argsort(codes, kind="stable")
+    codes, counts = codes[by], counts[by]
+    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[:len(codes)])
+    return codes[first], np.add.reduceat(counts, first) if len(first) else counts
 
-    ``codes`` are sorted strings of ``ORDER + 1`` symbols. A shorter context has
-    seen what all longer ones that end in it have. The escape weight spreads the
-    escape probability over the symbols that the context hasn't seen.
+
+class Order(NamedTuple):
+    """Contexts of one length: probabilities of the strings seen, and weights of escaping from each context."""
+
+    strings: np.ndarray
+    seen: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
+
+
+def context_orders(codes: np.ndarray, counts: np.ndarray, longest: int, shorter: list[Order] = ()) -> list[Order]:
+    """``shorter`` and the orders after it up to ``longest``, whose strings ``codes`` are, sorted.
+
+    A shorter context has seen what all longer ones that end in it have. The
+    escape weight spreads the escape probability over the symbols that the
+    context hasn't seen.
     """
-    levels = [(codes, counts)]
-    for order in range(ORDER, 0, -1):
-        shorter, at = np.unique(levels[0][0] % SYMBOLS ** order, return_inverse=True)
-        levels.insert(0, (shorter, np.bincount(at, weights=levels[0][1])))
-    seen, escapes = [], []
-    before_codes, before = np.arange(SYMBOLS), np.full(SYMBOLS, 1 / SYMBOLS)
-    for order, (own, n) in enumerate(levels):
+    orders, levels = list(shorter), [(codes, counts)]
+    for order in range(longest, len(orders), -1):
+        levels.insert(0, merged(levels[0][0] % SYMBOLS ** order, levels[0][1]))
+    before_codes, before = orders[-1][:2] if orders else (np.arange(SYMBOLS), np.full(SYMBOLS, 1 / SYMBOLS))
+    for own, n in levels:
         contexts, first = np.unique(own // SYMBOLS, return_index=True)
         kinds = np.diff(np.append(first, len(own)))
         total = np.add.reduceat(n, first) if len(n) else n
-        shorter = before[np.searchsorted(before_codes, own % SYMBOLS ** max(order, 1))]
-        left = 1 - np.add.reduceat(shorter, first) if len(n) else n
-        escape = np.where(left > 1e-9, kinds / (total + kinds), 0)
+        known = before[np.searchsorted(before_codes, own % SYMBOLS ** max(len(orders), 1))]
+        left = 1 - np.add.reduceat(known, first) if len(n) else n
+        escape = np.where(left > 1e-13, kinds / (total + kinds), 0)
         p = n / np.repeat(total, kinds) * (1 - np.repeat(escape, kinds))
-        seen.append(NumberMap(own, np.log10(p)))
-        escapes.append(NumberMap(contexts, np.log10(np.maximum(escape, 1e-30) / np.maximum(left, 1e-9))))
+        orders.append(Order(own, p, contexts, np.maximum(escape, 1e-30) / np.maximum(left, 1e-13)))
         before_codes, before = own, p
-    return seen, escapes
-
-
-class Trie:
-    """Counts of strings of symbols; each worker turns them into probabilities once."""
-
-    def __init__(self, symbols: np.ndarray, codes: np.ndarray, counts: np.ndarray, name: str):
-        self.symbols, self.codes, self.counts, self.name = symbols, codes, counts, name
-
-    def scores(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Log10 probability of each text with its end."""
-        if self.name not in _tries:
-            _tries.clear()
-            _tries[self.name] = code_lengths(self.codes, self.counts)
-        seen, escapes = _tries[self.name]
-        total = np.zeros(len(texts))
-        for owner, codes in context_codes(texts, self.symbols):
-            for order in range(ORDER, -1, -1):
-                known, p = seen[order].get(codes)
-                p[~known] = escapes[order].get(codes[~known] // SYMBOLS)[1]
-                total += np.bincount(owner, weights=p, minlength=len(texts))
-                owner, codes = owner[~known], codes[~known] % SYMBOLS ** max(order, 1)
-            total -= np.bincount(owner, minlength=len(texts)) * np.log10(SYMBOLS)
-        # A rare byte is one of those that share its symbol.
-        return total - np.array([(self.symbols[t] == _RARE).sum() for t in texts]) * np.log10(256 - SYMBOLS + 2)
+    return orders
+
+
+def _find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key stands in ``known``, which is sorted, and whether it does."""
+    if not len(known):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return at, known[at] == keys
+
+
+def log_probabilities(codes: np.ndarray, orders: list[Order]) -> np.ndarray:
+    """Log10 probability of each string's last symbol after the others."""
+    p, rest = np.ones(len(codes)), np.arange(len(codes))
+    for order in range(len(orders) - 1, -1, -1):
+        strings, seen, contexts, escapes = orders[order]
+        own = codes[rest] % SYMBOLS ** (order + 1)
+        at, known = _find(strings, own)
+        p[rest[known]] *= seen[at[known]]
+        rest, own = rest[~known], own[~known]
+        at, known = _find(contexts, own // SYMBOLS)
+        p[rest[known]] *= escapes[at[known]]
+    p[rest] /= SYMBOLS
+    return np.log10(p)
+
+
+def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Slices of ``values`` as binary, one up to each end."""
+    offsets = (np.append(0, ends) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def train(docs: DataFrame, text: str = "text") -> Trie:
+def _dealt(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(order, shards, ends)``: how to sort codes by shard, the shards, and where each ends."""
+    shard = (mix((codes // SYMBOLS % SYMBOLS ** (SHORT + 1)).view(np.uint64)) % np.uint64(SHARDS)).astype(np.int16)
+    by = np.argsort(shard, kind="stable")
+    shards, n = np.unique(shard, return_counts=True)
+    return by, shards.astype(np.int32), np.cumsum(n)
+
+
+class Model(NamedTuple):
+    """Counts of strings of symbols: the longest as a table by shard, and the orders of short contexts."""
+
+    symbols: np.ndarray
+    strings: DataFrame
+    short: list[Order]
+
+
+def train(docs: DataFrame, text: str = "text") -> Model:
     """Count all texts of ``docs``: bytes first, to choose the symbols, then symbols in their contexts."""
     def count_bytes(batches):
         total = np.zeros(256, np.int64)
@@ -189,18 +236,61 @@ def train(docs: DataFrame, text: str = "text") -> Trie:
     symbols = byte_symbols(counts)
 
     def count_strings(batches):
+        def dealt():
+            codes, n = np.unique(np.concatenate(parts), return_counts=True)
+            by, shards, ends = _dealt(codes)
+            return pa.RecordBatch.from_arrays([pa.array(shards), _packed(codes[by], ends), _packed(n[by], ends)], ["shard", "codes", "n"])
+
+        parts, held = [], 0
+        for batch in batches:
+            for _, codes in context_codes((normal_text(t.as_py()) for t in batch.column(0)), symbols):
+                parts.append(codes)
+                held += len(codes)
+                if held >= BLOCK:
+                    yield dealt()
+                    parts, held = [], 0
+        if parts:
+            yield dealt()
+
+    def add_up(key: tuple, rows: pa.Table) -> pa.Table:
+        codes, n = merged(_unpacked(rows["codes"], np.int64), _unpacked(rows["n"], np.int64))
+        ends = np.append(np.arange(_AT_ONCE, len(codes), _AT_ONCE), len(codes))
+        return pa.table({"shard": pa.array([key[0].as_py()] * len(ends), pa.int32()), "codes": _packed(codes, ends), "n": _packed(n, ends)})
+
+    def shorten(batches):
         for batch in batches:
-            parts = [np.unique(codes, return_counts=True)
-                     for _, codes in context_codes([normal_text(t.as_py()) for t in batch.column(0)], symbols)]
-            for codes, n in parts:
-                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["code", "n"])
+            codes, n = merged(_unpacked(batch.column("codes"), np.int64) % SYMBOLS ** (SHORT + 1), _unpacked(batch.column("n"), np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["code", "n"])
 
-    least = max(2, int(counts.sum()) // KEPT_SHARE)
-    strings = (docs.select(text).mapInArrow(count_strings, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-               .where(F.col("n") >= least).toArrow())
-    codes, n = strings["code"].to_numpy(), strings["n"].to_numpy()
-    by = np.argsort(codes)
-    return Trie(symbols, codes[by], n[by], uuid.uuid4().hex)
+    fields = "shard int, codes binary, n binary"
+    strings = stored(docs.select(text).mapInArrow(count_strings, fields).groupBy("shard").applyInArrow(add_up, fields), "strings")
+    short = strings.mapInArrow(shorten, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    return Model(symbols, strings, context_orders(*merged(short["code"].to_numpy(), short["n"].to_numpy()), SHORT))
+
+
+def string_scores(texts: DataFrame, model: Model) -> DataFrame:
+    """``(block, codes, p)``: the log probability of each different string in the ``text`` of a ``block``."""
+    symbols, short = model.symbols, texts.sparkSession.sparkContext.broadcast(model.short)
+
+    def ask(batches):
+        for batch in batches:
+            block = batch.column("block").to_numpy()
+            starts = np.flatnonzero(np.append(True, block[1:] != block[:-1])[:len(block)])
+            for start, end in zip(starts, np.append(starts[1:], len(block))):
+                own = (np.frombuffer(t.as_py(), np.uint8) for t in batch.column("text")[start:end])
+                codes = np.unique(np.concatenate([c for _, c in context_codes(own, symbols)]))
+                by, shards, ends = _dealt(codes)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ends), block[start])), pa.array(shards), _packed(codes[by], ends)],
+                                                 ["block", "shard", "codes"])
+
+    def answer(asked: pa.Table, strings: pa.Table) -> pa.Table:
+        orders = context_orders(*merged(_unpacked(strings["codes"], np.int64), _unpacked(strings["n"], np.int64)), ORDER, short.value)
+        found = log_probabilities(_unpacked(asked["codes"], np.int64), orders).astype(np.float32)
+        ends = np.cumsum([len(c.as_py()) // 8 for c in asked["codes"]], dtype=np.int64)
+        return pa.table({"block": asked["block"], "codes": asked["codes"], "p": _packed(found, ends)})
+
+    return (texts.select("block", "text").mapInArrow(ask, "block long, shard int, codes binary").groupBy("shard")
+            .cogroup(model.strings.groupBy("shard")).applyInArrow(answer, "block long, codes binary, p binary"))
 
 
 def word_tokens(data: np.ndarray) -> np.ndarray:
@@ -218,7 +308,7 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(text).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("c"))
 
 
-def score(docs: DataFrame, trie: Trie, counts: DataFrame, text: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: Model, counts: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without its text, with ``n_tokens, n_known, train_tokens, base_score, score``.
 
     ``counts`` comes from ``word_counts``. ``base_score`` adds up
@@ -232,35 +322,49 @@ def score(docs: DataFrame, trie: Trie, counts: DataFrame, text: str = "text") ->
     by = np.argsort(common["word"].to_numpy())
     words, c = common["word"].to_numpy()[by], common["c"].to_numpy()[by]
     logs = np.log10(c + 1.0)
-    shared = docs.sparkSession.sparkContext.broadcast((trie, words, logs))
+    shared = docs.sparkSession.sparkContext.broadcast((words, logs))
+    symbols = model.symbols
 
     def measure(batches):
-        trie, words, logs = shared.value
+        words, logs = shared.value
+        first, before = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             rows, rare, texts = [], [], [normal_text(t.as_py()) for t in batch.column(text)]
             for data in texts:
                 tokens = word_tokens(data)
                 at = np.minimum(np.searchsorted(words, tokens), max(len(words) - 1, 0))
                 known = words[at] == tokens if len(words) else np.zeros(len(tokens), bool)
-                rows.append((len(tokens), int(known.sum()), float(logs[at[known]].sum())))
+                rows.append((first + before // BLOCK, len(tokens), int(known.sum()), float(logs[at[known]].sum())))
                 rare.append(tokens[~known])
-            ppm = trie.scores(texts)
-            n, known, base = np.array(rows, float).reshape(-1, 3).T
+                before += len(data) + 1
+            block, n, known, base = zip(*rows) if rows else ([], [], [], [])
             offsets = np.append(0, np.cumsum([len(r) for r in rare])).astype(np.int32)
             flat = np.concatenate(rare) if rare else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.StructArray.from_arrays([batch.column(f) for f in others], others), pa.array(n.astype(np.int64)),
-                 pa.array(known.astype(np.int64)), pa.array(base), pa.array(ppm), pa.ListArray.from_arrays(offsets, pa.array(flat))],
-                ["doc", "n", "known", "base", "ppm", "rare"])
+                [pa.StructArray.from_arrays([batch.column(f) for f in others], others), pa.array(block, pa.int64()), pa.array(n, pa.int64()),
+                 pa.array(known, pa.int64()), pa.array(base, pa.float64()), pa.array([t.tobytes() for t in texts], pa.binary()),
+                 pa.ListArray.from_arrays(offsets, pa.array(flat))],
+                ["doc", "block", "n", "known", "base", "text", "rare"])
+
+    def add_up(rows: pa.Table, scores: pa.Table) -> pa.Table:
+        found = NumberMap(_unpacked(scores["codes"], np.int64), _unpacked(scores["p"], np.float32))
+        texts = [np.frombuffer(t.as_py(), np.uint8) for t in rows["text"]]
+        # A rare byte is one of those that share its symbol.
+        total = -np.array([(symbols[t] == _RARE).sum() for t in texts]) * np.log10(256 - SYMBOLS + 2)
+        for owner, codes in context_codes(texts, symbols):
+            total += np.bincount(owner, weights=found.get(codes)[1], minlength=len(texts))
+        return rows.drop_columns(["block", "text"]).append_column("ppm", pa.array(total, pa.float64()))
 
     others = [f for f in docs.columns if f != text]
     fields = docs.select(F.struct(*[F.col(f"`{f}`") for f in others]).alias("doc")).schema["doc"].dataType.simpleString()
-    rows = stored(docs.mapInArrow(measure, f"doc {fields}, n long, known long, base double, ppm double, rare array<long>")
+    rows = stored(docs.mapInArrow(measure, f"doc {fields}, block long, n long, known long, base double, text binary, rare array<long>")
                   .withColumn("row", F.monotonically_increasing_id()), "scored")
     rare = (rows.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row")
             .agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("c") + 1)).alias("sum")))
+    scored = (rows.select("doc", "n", "known", "base", "row", "block", "text").groupBy("block").cogroup(string_scores(rows, model).groupBy("block"))
+              .applyInArrow(add_up, f"doc {fields}, n long, known long, base double, row long, ppm double"))
     each = float(np.log10(n_train + n_words + 1))
-    return (rows.drop("rare").join(rare, "row", "left")
+    return (scored.join(rare, "row", "left")
             .select("doc.*", F.col("n").alias("n_tokens"), (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
                     F.lit(n_train).cast("long").alias("train_tokens"),
                     (F.col("base") + F.coalesce("sum", F.lit(0.0)) - F.col("n") * each).alias("base_score"), F.col("ppm").alias("score")))

@@ -126,28 +126,23 @@ def test_toxicity_of_held_out_texts(spark, rng):
 def test_language_model_probabilities_and_word_baseline(spark, rng):
     words = ["".join(rng.choice("abcdef") for _ in range(rng.randint(1, 6))) for _ in range(60)]
     docs = spark.createDataFrame([(i, sentence(rng, words, 40)) for i in range(200)] + ODD, DOCS)
-    trie = ppm_scoring.train(docs)
+    model = ppm_scoring.train(docs)
     # All ways to go on after a context share one unit of probability: single symbols and the end of the text.
     data = [np.frombuffer(t, np.uint8) for t in (b"ab", b"", b"zz z")]
-    seen, escapes = ppm_scoring.code_lengths(trie.codes, trie.counts)
+    rows, size = model.strings.collect(), ppm_scoring.SYMBOLS
+    codes, n = (np.frombuffer(b"".join(r[f] for r in rows), np.int64) for f in ("codes", "n"))
+    orders = ppm_scoring.context_orders(*ppm_scoring.merged(codes, n), 5, model.short)
     for text in data:
-        context = np.concatenate([np.zeros(5, np.int64), trie.symbols[text]])[-5:]
-        codes = np.array([int(sum(s * 48 ** (5 - k) for k, s in enumerate([*context, last]))) for last in range(48)])
-        total, rest, p = np.zeros(48), np.arange(48), np.zeros(48)
-        for order in range(5, -1, -1):
-            known, value = seen[order].get(codes[rest] % 48 ** (order + 1))
-            value[~known] = escapes[order].get(codes[rest][~known] % 48 ** (order + 1) // 48)[1]
-            p[rest] += value
-            rest = rest[~known]
-        p[rest] -= np.log10(48)
-        assert np.isclose((10.0 ** p).sum(), 1, atol=1e-3)
+        context = np.concatenate([np.zeros(5, np.int64), model.symbols[text]])[-5:]
+        codes = np.array([int(sum(s * size ** (5 - k) for k, s in enumerate([*context, last]))) for last in range(size)])
+        assert np.isclose((10.0 ** ppm_scoring.log_probabilities(codes, orders)).sum(), 1, atol=1e-3)
     counts = ppm_scoring.word_counts(docs)
     tokens = {(r.doc_id, r.text): re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").lower()) + ["<end>"] for r in docs.collect()}
     c = defaultdict(int)
     for r in docs.collect():
         for t in tokens[r.doc_id, r.text]:
             c[t] += 1
-    got = ppm_scoring.score(docs.withColumn("copy", F.col("text")), trie, counts).collect()
+    got = ppm_scoring.score(docs.withColumn("copy", F.col("text")), model, counts).collect()
     for r in got:
         own = tokens[r.doc_id, r.copy]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), len(own), sum(c.values()))
@@ -155,6 +150,38 @@ def test_language_model_probabilities_and_word_baseline(spark, rng):
     assert len(got) == docs.count()
 
 
+def ppm_by_hand(known: list[bytes], text: bytes, size: int) -> float:
+    """Log10 probability of a text and its end, from plain counts of every context in ``known``."""
+    marked = lambda t: [0] * 5 + [b + 1 for b in t] + [0]
+    after = defaultdict(lambda: defaultdict(int))
+    for t in map(marked, known):
+        for i in range(5, len(t)):
+            for order in range(6):
+                after[tuple(t[i - order:i])][t[i]] += 1
+
+    def p(context, symbol):
+        seen = after.get(context, {})
+        shorter = (lambda s: p(context[1:], s)) if context else (lambda s: 1 / size)
+        if not seen:
+            return shorter(symbol)
+        total = sum(seen.values()) + len(seen)
+        return seen[symbol] / total if symbol in seen else len(seen) / total * shorter(symbol) / (1 - sum(map(shorter, seen)))
+    t = marked(text)
+    return sum(np.log10(p(tuple(t[i - 5:i]), t[i])) for i in range(5, len(t)))
+
+
+def test_language_model_knows_every_string_however_rare(spark, rng, monkeypatch):
+    monkeypatch.setattr(ppm_scoring, "BLOCK", 500)
+    words = ["".join(rng.choice("abcdef") for _ in range(rng.randint(1, 6))) for _ in range(60)]
+    known = [sentence(rng, words, 40) for _ in range(30)] + ["a quick oxbow"]
+    texts = ["a quick oxbow", "quick ab", "oxbow cab", "", known[0], sentence(rng, words, 300)]
+    docs = spark.createDataFrame(list(enumerate(known)), DOCS)
+    got = ppm_scoring.score(spark.createDataFrame(list(enumerate(texts)), DOCS), ppm_scoring.train(docs), ppm_scoring.word_counts(docs))
+    scores = dict(got.select("doc_id", "score").collect())
+    for i, text in enumerate(texts):
+        assert np.isclose(scores[i], ppm_by_hand([t.encode() for t in known], text.encode(), ppm_scoring.SYMBOLS), rtol=1e-5)
+
+
 def test_nearest_neighbours_recall(spark):
     rng = np.random.default_rng(5)
     v = rng.normal(size=(1500, 16))

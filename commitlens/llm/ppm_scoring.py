@@ -25,6 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +34,10 @@ from commitlens.llm.hashing import as_bytes, lower_ascii, mix, single_spaced, wo
 from commitlens.llm.tables import fold, read_table
 from commitlens.session import stored
 
-#: Symbols of the model: one ends a text, one stands for all rare bytes, the others for the commonest bytes.
-SYMBOLS = 48
+#: Symbols of the model: one ends a text, the others are the 256 byte values.
+SYMBOLS = 257
 ORDER = 5
-_END, _RARE = 0, 1
+_END = 0
 #: Contexts up to this order are known to every task; longer ones that end in the same ``SHORT + 1`` symbols share a shard.
 SHORT = 2
 SHARDS = 256
@@ -53,14 +54,7 @@ def normal_text(text: str | None) -> np.ndarray:
     return single_spaced(lower_ascii(as_bytes(text)))
 
 
-def byte_symbols(counts: np.ndarray) -> np.ndarray:
-    """The symbol of each byte."""
-    symbols = np.full(256, _RARE, np.int64)
-    symbols[np.argsort(-counts, kind="stable")[:SYMBOLS - 2]] = np.arange(2, SYMBOLS)
-    return symbols
-
-
-def context_codes(texts: Iterable[np.ndarray], symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def context_codes(texts: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """``(text number, code)`` of each symbol and each end: the symbol and the ``ORDER`` before it as one number.
 
     Every text starts after ends alone. Texts come in pieces of bounded size.
@@ -81,7 +75,7 @@ def context_codes(texts: Iterable[np.ndarray], symbols: np.ndarray) -> Iterator[
     for number, data in enumerate(texts):
         before = start
         for at in range(0, len(data) + 1, _AT_ONCE):
-            piece = symbols[data[at:at + _AT_ONCE]]
+            piece = data[at:at + _AT_ONCE].astype(np.int64) + 1
             if at + _AT_ONCE > len(data):
                 piece = np.append(piece, end)
             parts += [before, piece]
@@ -205,6 +199,12 @@ def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def _texts(column: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """The bytes of texts that are kept compressed, as they are written and shuffled."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    return (np.frombuffer(unpack(t.as_py()), np.uint8) for t in column)
+
+
 def _dealt(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(order, shards, ends)``: how to sort codes by shard, the shards, and where each ends."""
     shard = (mix((codes // SYMBOLS % SYMBOLS ** (SHORT + 1)).view(np.uint64)) % np.uint64(SHARDS)).astype(np.int16)
@@ -216,25 +216,12 @@ def _dealt(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class Model(NamedTuple):
     """Counts of strings of symbols: the longest as a table by shard, and the orders of short contexts."""
 
-    symbols: np.ndarray
     strings: DataFrame
     short: list[Order]
 
 
 def train(docs: DataFrame, text: str = "text") -> Model:
-    """Count all texts of ``docs``: bytes first, to choose the symbols, then symbols in their contexts."""
-    def count_bytes(batches):
-        total = np.zeros(256, np.int64)
-        for batch in batches:
-            for t in batch.column(0):
-                total += np.bincount(normal_text(t.as_py()), minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], ["code", "n"])
-
-    counts = np.zeros(256, np.int64)
-    for row in docs.select(text).mapInArrow(count_bytes, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).collect():
-        counts[row.code] = row.n
-    symbols = byte_symbols(counts)
-
+    """Count each symbol in its context over all texts of ``docs``."""
     def count_strings(batches):
         def dealt():
             codes, n = np.unique(np.concatenate(parts), return_counts=True)
@@ -243,7 +230,7 @@ def train(docs: DataFrame, text: str = "text") -> Model:
 
         parts, held = [], 0
         for batch in batches:
-            for _, codes in context_codes((normal_text(t.as_py()) for t in batch.column(0)), symbols):
+            for _, codes in context_codes((normal_text(t.as_py()) for t in batch.column(0))):
                 parts.append(codes)
                 held += len(codes)
                 if held >= BLOCK:
@@ -265,20 +252,19 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     fields = "shard int, codes binary, n binary"
     strings = stored(docs.select(text).mapInArrow(count_strings, fields).groupBy("shard").applyInArrow(add_up, fields), "strings")
     short = strings.mapInArrow(shorten, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-    return Model(symbols, strings, context_orders(*merged(short["code"].to_numpy(), short["n"].to_numpy()), SHORT))
+    return Model(strings, context_orders(*merged(short["code"].to_numpy(), short["n"].to_numpy()), SHORT))
 
 
 def string_scores(texts: DataFrame, model: Model) -> DataFrame:
-    """``(block, codes, p)``: the log probability of each different string in the ``text`` of a ``block``."""
-    symbols, short = model.symbols, texts.sparkSession.sparkContext.broadcast(model.short)
+    """``(block, codes, p)``: the log probability of each different string in the compressed ``text`` of a ``block``."""
+    short = texts.sparkSession.sparkContext.broadcast(model.short)
 
     def ask(batches):
         for batch in batches:
             block = batch.column("block").to_numpy()
             starts = np.flatnonzero(np.append(True, block[1:] != block[:-1])[:len(block)])
             for start, end in zip(starts, np.append(starts[1:], len(block))):
-                own = (np.frombuffer(t.as_py(), np.uint8) for t in batch.column("text")[start:end])
-                codes = np.unique(np.concatenate([c for _, c in context_codes(own, symbols)]))
+                codes = np.unique(np.concatenate([c for _, c in context_codes(_texts(batch.column("text")[start:end]))]))
                 by, shards, ends = _dealt(codes)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ends), block[start])), pa.array(shards), _packed(codes[by], ends)],
                                                  ["block", "shard", "codes"])
@@ -323,10 +309,9 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, text: str = "text")
     words, c = common["word"].to_numpy()[by], common["c"].to_numpy()[by]
     logs = np.log10(c + 1.0)
     shared = docs.sparkSession.sparkContext.broadcast((words, logs))
-    symbols = model.symbols
 
     def measure(batches):
-        words, logs = shared.value
+        (words, logs), pack = shared.value, zstandard.ZstdCompressor(level=3).compress
         first, before = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             rows, rare, texts = [], [], [normal_text(t.as_py()) for t in batch.column(text)]
@@ -342,17 +327,15 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, text: str = "text")
             flat = np.concatenate(rare) if rare else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.StructArray.from_arrays([batch.column(f) for f in others], others), pa.array(block, pa.int64()), pa.array(n, pa.int64()),
-                 pa.array(known, pa.int64()), pa.array(base, pa.float64()), pa.array([t.tobytes() for t in texts], pa.binary()),
+                 pa.array(known, pa.int64()), pa.array(base, pa.float64()), pa.array([pack(t.tobytes()) for t in texts], pa.binary()),
                  pa.ListArray.from_arrays(offsets, pa.array(flat))],
                 ["doc", "block", "n", "known", "base", "text", "rare"])
 
     def add_up(rows: pa.Table, scores: pa.Table) -> pa.Table:
         found = NumberMap(_unpacked(scores["codes"], np.int64), _unpacked(scores["p"], np.float32))
-        texts = [np.frombuffer(t.as_py(), np.uint8) for t in rows["text"]]
-        # A rare byte is one of those that share its symbol.
-        total = -np.array([(symbols[t] == _RARE).sum() for t in texts]) * np.log10(256 - SYMBOLS + 2)
-        for owner, codes in context_codes(texts, symbols):
-            total += np.bincount(owner, weights=found.get(codes)[1], minlength=len(texts))
+        total = np.zeros(len(rows))
+        for owner, codes in context_codes(_texts(rows["text"])):
+            total += np.bincount(owner, weights=found.get(codes)[1], minlength=len(rows))
         return rows.drop_columns(["block", "text"]).append_column("ppm", pa.array(total, pa.float64()))
 
     others = [f for f in docs.columns if f != text]

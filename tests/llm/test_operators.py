@@ -133,7 +133,7 @@ def test_language_model_probabilities_and_word_baseline(spark, rng):
     codes, n = (np.frombuffer(b"".join(r[f] for r in rows), np.int64) for f in ("codes", "n"))
     orders = ppm_scoring.context_orders(*ppm_scoring.merged(codes, n), 5, model.short)
     for text in data:
-        context = np.concatenate([np.zeros(5, np.int64), model.symbols[text]])[-5:]
+        context = np.concatenate([np.zeros(5, np.int64), text.astype(np.int64) + 1])[-5:]
         codes = np.array([int(sum(s * size ** (5 - k) for k, s in enumerate([*context, last]))) for last in range(size)])
         assert np.isclose((10.0 ** ppm_scoring.log_probabilities(codes, orders)).sum(), 1, atol=1e-3)
     counts = ppm_scoring.word_counts(docs)
@@ -174,7 +174,9 @@ def test_language_model_knows_every_string_however_rare(spark, rng, monkeypatch)
     monkeypatch.setattr(ppm_scoring, "BLOCK", 500)
     words = ["".join(rng.choice("abcdef") for _ in range(rng.randint(1, 6))) for _ in range(60)]
     known = [sentence(rng, words, 40) for _ in range(30)] + ["a quick oxbow"]
-    texts = ["a quick oxbow", "quick ab", "oxbow cab", "", known[0], sentence(rng, words, 300)]
+    # Every letter and digit counts, also in a script that few texts are in.
+    known += ["щука и ёж 0123456789", "γλώσσα ghijklmnopqrstuvwxyz !?.,;:'"]
+    texts = ["щука", "ёжик 2024", "γλώσσα 語", "a quick oxbow", "quick ab", "oxbow cab", "", known[0], sentence(rng, words, 300)]
     docs = spark.createDataFrame(list(enumerate(known)), DOCS)
     got = ppm_scoring.score(spark.createDataFrame(list(enumerate(texts)), DOCS), ppm_scoring.train(docs), ppm_scoring.word_counts(docs))
     scores = dict(got.select("doc_id", "score").collect())

@@ -7,7 +7,7 @@ import tempfile
 from commitlens.__main__ import main
 from commitlens.catalog import REPORTS, describe
 from commitlens.session import input_bytes, size_shuffles
-from conftest import scale_dir
+from tests.sql_checks import scale_dir
 from fixtures import CITY_ROWS, accounts_df
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from commitlens.catalog import REPORTS
 from commitlens.plans import activity, influence, languages, places
 from commitlens.sources.tables import read_accounts, read_world_cities
-from conftest import scale_dir
+from tests.sql_checks import scale_dir
 
 # Reports that write stores or fit models are checked elsewhere; planning them here would run them.
 EAGER = {"account_refresh_merge", "curve_run_archive", "gazetteer_ingest", "account_facts", "commit_facts",

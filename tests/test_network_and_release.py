@@ -10,7 +10,7 @@ from commitlens.functions.text import plain_form
 from commitlens.operators.graph import link_scores
 from commitlens.plans import activity, languages, network, profiles, release
 from commitlens.sources.tables import read_accounts
-from conftest import scale_dir
+from tests.sql_checks import scale_dir
 
 
 def solved(nodes: list[int], links: set[tuple[int, int]]) -> dict[int, float]:

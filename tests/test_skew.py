@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from commitlens.operators import joins
 from commitlens.plans import activity, languages, places, profiles, refresh
 from commitlens.plans.refresh import dump_table, upsert_profiles
-from conftest import assert_same_rows, duck_for, scale_dir
+from tests.sql_checks import assert_same_rows, duck_for, scale_dir
 from fixtures import accounts_df, refresh_df
 
 

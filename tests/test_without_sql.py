@@ -31,7 +31,7 @@ from commitlens.sources.store import (
 from commitlens.sources.tables import read_accounts, table_path
 from commitlens.streaming import accounts as account_streams
 from commitlens.streaming import refresh as refresh_streams
-from conftest import scale_dir
+from tests.sql_checks import scale_dir
 from fixtures import accounts_df, refresh_df
 
 

@@ -3,7 +3,9 @@
 Two zstandard dictionaries are trained: one on ordinary text, one on toxic
 text, which adds what toxic text repeats and ordinary text doesn't. Windows of
 a few words are compressed with both. Where the toxic dictionary saves bytes,
-the window resembles toxic text. How far and how often it does so in a text is
+the window resembles toxic text. The first letters of each word are written in
+capitals, so that the beginning of a toxic word isn't taken for the middle of
+an ordinary one. How far and how often it does so in a text is
 turned into a probability with thresholds calibrated on labelled texts that the
 dictionaries haven't seen.
 """
@@ -18,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlens.llm.tables import fold, read_table
+from commitlens.llm.tables import fold, read_table, with_columns_from
 
 #: At most about this many labelled documents of each class are used, half for dictionaries, half for calibration.
 FIT_PER_CLASS = 6000
@@ -26,6 +28,12 @@ WINDOWS = (5, 8)
 SAVINGS = (2, 3, 4, 5)
 THRESHOLD = 0.3
 _SHORTEST, _LONGEST = 4, 12
+#: So many letters at the start of each word are written in capitals.
+_CAPITALS = 4
+
+
+def _marked(word: str) -> str:
+    return word[:_CAPITALS].upper() + word[_CAPITALS:]
 
 
 def _openings(text: str) -> set[str]:
@@ -58,7 +66,7 @@ def dictionary_words(rows: DataFrame, n_ordinary: int = 100, n_toxic: int = 300,
     weighed = parts.withColumn("z", (F.col("a") / toxic - F.col("b") / ordinary)
                                / F.sqrt((F.col("a") + F.col("b") + 1) / (toxic + ordinary) * (1 / toxic + 1 / ordinary)))
     telling = []
-    top = (weighed.where((F.col("z") > least) & (F.col("a") >= 5) & ~F.col("part").endswith(" "))
+    top = (weighed.where((F.col("z") > least) & (F.col("a") >= 5))
            .orderBy(F.desc("z"), F.desc(F.length("part")), "part").limit(20 * n_toxic).select("part"))
     for row in top.collect():
         if len(telling) < n_toxic and not any(row.part.startswith(t) or t.startswith(row.part) for t in telling):
@@ -66,12 +74,12 @@ def dictionary_words(rows: DataFrame, n_ordinary: int = 100, n_toxic: int = 300,
     common = (parts.where(F.col("part").endswith(" ")).orderBy(F.desc(F.col("a") + F.col("b")), "part")
               .limit(n_ordinary + n_toxic).select("part").collect())
     plain = [r.part.strip() for r in common if not any(r.part.startswith(t) for t in telling)]
-    return plain[:n_ordinary], telling
+    return plain[:n_ordinary], [part.strip() for part in telling]
 
 
 def _compressor(ordinary: list[str], toxic: list[str]) -> zstandard.ZstdCompressor:
     """Words near the end of a dictionary are cheapest to refer to, so the most telling ones stand there."""
-    content = " ".join([*reversed(ordinary), *reversed(toxic), ""]).encode()
+    content = " ".join([*map(_marked, reversed(ordinary)), *map(_marked, reversed(toxic)), ""]).encode()
     trained = zstandard.ZstdCompressionDict(content.rjust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(level=3, dict_data=trained, write_content_size=False, write_checksum=False, write_dict_id=False)
 
@@ -83,7 +91,7 @@ class Distances:
         self.ordinary, self.toxic = _compressor(ordinary, []), _compressor(ordinary, toxic)
 
     def features(self, text: str | None) -> list[float]:
-        words = (text or "").lower().encode("utf-8", "replace").split()
+        words = [_marked(word).encode("utf-8", "replace") for word in (text or "").lower().split()]
         out = []
         for size in WINDOWS:
             windows = [b" ".join(words[i:i + size]) for i in range(0, len(words), size)] or [b""]
@@ -156,18 +164,13 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, t
     NULL texts count as empty. A model that saw no labels scores 0. Columns
     of ``docs`` with these names are replaced.
     """
-    docs = docs.drop("score", "predicted")
-
-    def measure(batches):
+    def measure(texts: pa.Array) -> list[pa.Array]:
         distances = Distances(model.ordinary, model.toxic)
-        for batch in batches:
-            features = np.array([distances.features(t.as_py()) for t in batch.column(text)]).reshape(batch.num_rows, -1)
-            p = model.calibration.probability(features) if model.calibration and len(features) else np.zeros(len(features))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(p, pa.float64()), pa.array((p >= threshold).astype(np.int32))],
-                                             [*batch.schema.names, "score", "predicted"])
+        features = np.array([distances.features(t.as_py()) for t in texts]).reshape(len(texts), -1)
+        p = model.calibration.probability(features) if model.calibration and len(features) else np.zeros(len(features))
+        return [pa.array(p, pa.float64()), pa.array((p >= threshold).astype(np.int32))]
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(measure, f"{fields}, score double, predicted int")
+    return with_columns_from(docs, text, "score double, predicted int", measure)
 
 
 def score_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -199,6 +199,23 @@ def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def _squeezed(values: np.ndarray, ends: np.ndarray, rising: bool) -> pa.Array:
+    """Like ``_packed``, but compressed: byte by byte, and as differences where each slice is ``rising``."""
+    pack, out = zstandard.ZstdCompressor(level=1).compress, []
+    for start, end in zip(np.append(0, ends[:-1]).tolist(), np.asarray(ends).tolist()):
+        part = np.diff(values[start:end], prepend=0) if rising else values[start:end]
+        out.append(pack(part.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()))
+    return pa.array(out, pa.binary())
+
+
+def _expanded(column: pa.Array | pa.ChunkedArray, rising: bool) -> np.ndarray:
+    unpack, parts = zstandard.ZstdDecompressor().decompress, [np.zeros(0, np.int64)]
+    for part in column:
+        values = np.frombuffer(unpack(part.as_py()), np.uint8).reshape(8, -1).T.copy().view("<i8")[:, 0]
+        parts.append(np.cumsum(values) if rising else values)
+    return np.concatenate(parts)
+
+
 def _texts(column: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
     """The bytes of texts that are kept compressed, as they are written and shuffled."""
     unpack = zstandard.ZstdDecompressor().decompress
@@ -226,7 +243,7 @@ def train(docs: DataFrame, text: str = "text") -> Model:
         def dealt():
             codes, n = np.unique(np.concatenate(parts), return_counts=True)
             by, shards, ends = _dealt(codes)
-            return pa.RecordBatch.from_arrays([pa.array(shards), _packed(codes[by], ends), _packed(n[by], ends)], ["shard", "codes", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(shards), _squeezed(codes[by], ends, True), _squeezed(n[by], ends, False)], ["shard", "codes", "n"])
 
         parts, held = [], 0
         for batch in batches:
@@ -240,13 +257,14 @@ def train(docs: DataFrame, text: str = "text") -> Model:
             yield dealt()
 
     def add_up(key: tuple, rows: pa.Table) -> pa.Table:
-        codes, n = merged(_unpacked(rows["codes"], np.int64), _unpacked(rows["n"], np.int64))
+        codes, n = merged(_expanded(rows["codes"], True), _expanded(rows["n"], False))
         ends = np.append(np.arange(_AT_ONCE, len(codes), _AT_ONCE), len(codes))
-        return pa.table({"shard": pa.array([key[0].as_py()] * len(ends), pa.int32()), "codes": _packed(codes, ends), "n": _packed(n, ends)})
+        return pa.table({"shard": pa.array([key[0].as_py()] * len(ends), pa.int32()), "codes": _squeezed(codes, ends, True),
+                         "n": _squeezed(n, ends, False)})
 
     def shorten(batches):
         for batch in batches:
-            codes, n = merged(_unpacked(batch.column("codes"), np.int64) % SYMBOLS ** (SHORT + 1), _unpacked(batch.column("n"), np.int64))
+            codes, n = merged(_expanded(batch.column("codes"), True) % SYMBOLS ** (SHORT + 1), _expanded(batch.column("n"), False))
             yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["code", "n"])
 
     fields = "shard int, codes binary, n binary"
@@ -266,13 +284,14 @@ def string_scores(texts: DataFrame, model: Model) -> DataFrame:
             for start, end in zip(starts, np.append(starts[1:], len(block))):
                 codes = np.unique(np.concatenate([c for _, c in context_codes(_texts(batch.column("text")[start:end]))]))
                 by, shards, ends = _dealt(codes)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ends), block[start])), pa.array(shards), _packed(codes[by], ends)],
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ends), block[start])), pa.array(shards), _squeezed(codes[by], ends, True)],
                                                  ["block", "shard", "codes"])
 
     def answer(asked: pa.Table, strings: pa.Table) -> pa.Table:
-        orders = context_orders(*merged(_unpacked(strings["codes"], np.int64), _unpacked(strings["n"], np.int64)), ORDER, short.value)
-        found = log_probabilities(_unpacked(asked["codes"], np.int64), orders).astype(np.float32)
-        ends = np.cumsum([len(c.as_py()) // 8 for c in asked["codes"]], dtype=np.int64)
+        orders = context_orders(*merged(_expanded(strings["codes"], True), _expanded(strings["n"], False)), ORDER, short.value)
+        parts = [_expanded([codes], True) for codes in asked["codes"]]
+        found = log_probabilities(np.concatenate(parts or [np.zeros(0, np.int64)]), orders).astype(np.float32)
+        ends = np.cumsum([len(codes) for codes in parts], dtype=np.int64)
         return pa.table({"block": asked["block"], "codes": asked["codes"], "p": _packed(found, ends)})
 
     return (texts.select("block", "text").mapInArrow(ask, "block long, shard int, codes binary").groupBy("shard")
@@ -332,7 +351,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, text: str = "text")
                 ["doc", "block", "n", "known", "base", "text", "rare"])
 
     def add_up(rows: pa.Table, scores: pa.Table) -> pa.Table:
-        found = NumberMap(_unpacked(scores["codes"], np.int64), _unpacked(scores["p"], np.float32))
+        found = NumberMap(_expanded(scores["codes"], True), _unpacked(scores["p"], np.float32))
         total = np.zeros(len(rows))
         for owner, codes in context_codes(_texts(rows["text"])):
             total += np.bincount(owner, weights=found.get(codes)[1], minlength=len(rows))

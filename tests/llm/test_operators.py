@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
@@ -130,7 +131,7 @@ def test_language_model_probabilities_and_word_baseline(spark, rng):
     # All ways to go on after a context share one unit of probability: single symbols and the end of the text.
     data = [np.frombuffer(t, np.uint8) for t in (b"ab", b"", b"zz z")]
     rows, size = model.strings.collect(), ppm_scoring.SYMBOLS
-    codes, n = (np.frombuffer(b"".join(r[f] for r in rows), np.int64) for f in ("codes", "n"))
+    codes, n = (ppm_scoring._expanded(pa.array([r[f] for r in rows]), f == "codes") for f in ("codes", "n"))
     orders = ppm_scoring.context_orders(*ppm_scoring.merged(codes, n), 5, model.short)
     for text in data:
         context = np.concatenate([np.zeros(5, np.int64), text.astype(np.int64) + 1])[-5:]

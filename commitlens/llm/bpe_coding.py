@@ -32,7 +32,7 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 #: A piece always starts at a space before a non-space, so texts can be cut there at less cost.
 _CHUNKS = re.compile(r"(?s).[^ ]*(?: (?!\S)[^ ]*)*")
 #: Characters of chunks that a task remembers, and chunks encoded together.
-REMEMBERED, TOGETHER = 1 << 23, 1 << 18
+REMEMBERED, TOGETHER = 1 << 22, 1 << 17
 #: Pieces of up to this many bytes are merged side by side, each in a tree of its own.
 SHORT = 62
 

@@ -1,4 +1,4 @@
-"""Removal of repeated word sequences, found by recompression.
+"""Removal of repeated word sequences, with anchors from recompression.
 
 Recompression names ever longer pieces of a text: each round first gives every
 run of one symbol a name, then every pair of neighbours that a fair coin of the
@@ -6,9 +6,9 @@ two names selects. A name is a hash of what the symbol spells, so all tasks
 agree on it without a shared dictionary, and equal passages get equal symbols
 in their interior, whatever surrounds them.
 
-The highest symbols inside a window of ``size`` words serve as its anchor: equal
-windows hold the same one. Spark joins documents on what shared symbols stand
-for and verifies the windows around them (``commitlens.llm.repeats``).
+Two rounds run on each text. The highest symbols inside a window of ``size`` words
+serve as its anchor: equal windows hold the same one. Spark then groups the words
+around the anchors by their hashes (``commitlens.llm.repeats``).
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from commitlens.llm.hashing import as_bytes, mix, word_bounds, word_hashes
 from commitlens.llm.repeats import KEYS, covered, keyed, repeated_windows, whole_rows
@@ -113,8 +114,8 @@ def remove_repeated_words(docs: DataFrame, size: int = 20, doc_id: str = "doc_id
                                               *map(pa.array, n.T)], ["doc", "kept", "n_words", "n_removed"])
 
     joined = whole_rows(docs, doc_id, text).join(repeated_words(docs, size, doc_id, text), KEYS, "left")
-    fields = joined.schema["doc"].dataType.simpleString()
-    return (joined.select("doc", "runs").mapInArrow(finish, f"doc {fields}, kept string, n_words long, n_removed long")
+    results = StructType.fromDDL("kept string, n_words long, n_removed long")
+    return (joined.select("doc", "runs").mapInArrow(finish, StructType([joined.schema["doc"], *results]))
             .select("doc.*", "kept", "n_words", "n_removed"))
 
 

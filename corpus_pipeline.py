@@ -26,12 +26,12 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes and more that occur elsewhere too; characters cut in half go whole."""
-    rest = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    text = F.when(F.col("n_removed") > 0, rest).otherwise(F.col("text"))
-    return (suffix_dedup.remove_repeated_bytes(docs).withColumn("text", text)
-            .withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-                        .cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+    """Keep only the first place of passages of 40 words and more; a column ``n_chars`` follows the text."""
+    cut = suffix_dedup.remove_repeated_passages(docs)
+    if "n_chars" in docs.columns:
+        length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        cut = cut.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    return cut.select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

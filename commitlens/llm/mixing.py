@@ -23,6 +23,8 @@ from commitlens.session import stored
 
 BLOCK = 128
 WEIGHTS = (3.0, 1.0, 2.0)
+DRAW_SEED = 1
+ROWS_AT_ONCE = 1 << 16
 _ITEM = "struct<size:bigint,draw:bigint,id:bigint,open:double>"
 
 
@@ -112,42 +114,63 @@ def _keys(docs: DataFrame, doc_id: str, text: str, source: str) -> list[Column]:
 
 def copies_of(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most_copies: int = 2,
               doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """``(id, source, size, rows, source_size, target, copies)``: one row per distinct id, source and size."""
+    """``(id, source, size, rows, source_size, target, whole, extra)``: one row per distinct id, source and size.
+
+    Each of its ``rows`` is taken ``whole`` times, and ``extra`` of them once more. Equal rows add up their
+    fractions, so that only what is left of the sum is drawn.
+    """
     sized = stored(docs.select(*_keys(docs, doc_id, text, source)), "sizes")
     targets = stored(source_targets(sized, weights, share, most_copies), "targets")
     rows = sized.groupBy("id", "source", "size").agg(F.count(F.lit(1)).alias("rows"))
     expected = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    more = F.greatest(expected - F.col("whole"), F.lit(0.0)) * F.col("rows")
     planned = stored(rows.join(targets, "source").withColumn("whole", F.floor(expected + 1e-9))
-                     .withColumn("open", expected - F.col("whole")), "planned")
-    extra = round_copies(planned.where("open > 1e-9")
+                     .withColumn("sure", F.floor(more + 1e-9)).withColumn("open", more - F.col("sure")), "planned")
+    drawn = round_copies(planned.where("open > 1e-9")
                          .select("source", "size", F.xxhash64("id", "size", "source").alias("draw"), "id", "open"))
-    copies = (F.col("whole") + F.coalesce("extra", F.lit(0))).cast("int")
-    return (planned.join(extra, ["id", "source", "size"], "left")
-            .select("id", "source", "size", "rows", "source_size", "target", copies.alias("copies")))
+    return (planned.join(drawn, ["id", "source", "size"], "left")
+            .select("id", "source", "size", "rows", "source_size", "target", "whole",
+                    (F.col("sure") + F.coalesce("extra", F.lit(0))).alias("extra")))
+
+
+def _numbered(groups: DataFrame) -> DataFrame:
+    """One row for each of the ``rows`` of a group, with its number ``row`` from 1; large groups are spread over tasks."""
+    first = F.explode(F.sequence(F.lit(1).cast("long"), F.col("rows"), F.lit(ROWS_AT_ONCE).cast("long"))).alias("first")
+    partitions = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = groups.select("*", first).repartition(partitions, "id", "size", "first")
+    last = F.least(F.col("rows"), F.col("first") + (ROWS_AT_ONCE - 1))
+    return parts.select("*", F.explode(F.sequence(F.col("first"), last)).alias("row"))
 
 
 def mixture(docs: DataFrame, **options) -> DataFrame:
     """How often the mix takes each document: one row per row of ``docs``.
 
-    Returns ``doc_id, source, size, source_size, target, copies, taken``, where
-    ``size`` is the number of words and ``taken`` is ``copies`` times it.
-    Rows that agree in id, source and size are decided together. NULL texts
-    have no words, NULL sources are one source, and texts without words are
-    never taken. Options are those of ``copies_of``.
+    Returns ``doc_id, size, source_size, target, taken, source, copies``, where
+    ``size`` is the number of words and ``taken`` is ``copies`` times it. Of
+    rows that agree in id, source and size, as many are taken once more as
+    their fractions add up to. NULL texts have no words, NULL sources are one
+    source, and texts without words are never taken. Options are those of
+    ``copies_of``.
     """
-    return (copies_of(docs, **options)
-            .select(F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), F.col("source.name").alias("source"), "size",
-                    "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"),
-                    F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))).alias("row")).drop("row"))
+    copies = (F.col("whole") + (F.col("row") <= F.col("extra")).cast("int")).cast("int")
+    return (_numbered(copies_of(docs, **options)).withColumn("copies", copies)
+            .select(F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), "size", "source_size", "target",
+                    (F.col("copies") * F.col("size")).alias("taken"), F.col("source.name").alias("source"), "copies"))
 
 
 def mixed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
-    """The rows of ``docs`` that the mix takes, with ``copies``: how often each is to be read."""
+    """The rows of ``docs`` that the mix takes, with ``copies``: how often each is to be read.
+
+    Which of several rows with equal id, source and size are read once more is
+    drawn for each row alone, so their number is near ``extra``, not always equal to it.
+    """
     docs = docs.drop("copies")
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
-    taken = copies_of(docs, doc_id=doc_id, text=text, source=source, **options).where("copies > 0").select("id", "source", "size", "copies")
+    taken = (copies_of(docs, doc_id=doc_id, text=text, source=source, **options).where("whole + extra > 0")
+             .select("id", "source", "size", "whole", (F.col("extra") / F.col("rows")).alias("chance")))
     return (docs.select(*_keys(docs, doc_id, text, source), whole).join(taken, ["id", "source", "size"])
-            .select("doc.*", "copies"))
+            .withColumn("_copies", (F.col("whole") + (F.rand(DRAW_SEED) < F.col("chance")).cast("int")).cast("int"))
+            .where("_copies > 0").select("doc.*", F.col("_copies").alias("copies")))
 
 
 def mixture_job(spark: SparkSession, data_dir: str) -> DataFrame:

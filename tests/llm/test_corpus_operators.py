@@ -39,6 +39,19 @@ def test_mix_meets_targets_and_agrees_on_reruns(spark, rng):
     assert kept.columns == ["doc_id", "text", "source", "copies"] and kept.count() == sum(r.copies > 0 for r in mix)
 
 
+def test_mix_counts_repeated_rows(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "ROWS_AT_ONCE", 300)
+    rows = [(None, "w " * 100, "copies")] * 2000 + [(i, "w " * (1 + i % 90), "other") for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(8)
+    mix = mixing.mixture(docs, weights=(1.0, 2.0), share=0.6)
+    assert mix.columns[:5] == ["doc_id", "size", "source_size", "target", "taken"] and mix.count() == len(rows)
+    for r in mix.groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).collect():
+        assert 0 < r.target and abs(r.taken - r.target) <= 200, r
+    kept = mixing.mixed(docs, weights=(1.0, 2.0), share=0.6).where("source = 'copies'").agg(F.sum("copies")).first()[0]
+    target = mix.where("source = 'copies'").first().target
+    assert abs(100 * kept - target) <= 0.15 * target
+
+
 def test_near_copy_groups_match_brute_force(spark, rng):
     words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(400)]
     rows = list(ODD)

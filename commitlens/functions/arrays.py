@@ -79,3 +79,17 @@ def day_histogram(days: Column | str) -> Column:
     keys = F.array_distinct(F.filter(arr, lambda x: x.isNotNull()))
     counts = F.transform(keys, lambda k: F.size(F.filter(arr, lambda x: x == k)).cast("bigint"))
     return F.map_from_arrays(keys, counts)
+
+
+def most_common(arr: Column | str) -> Column:
+    """The non-NULL value that occurs most often, the smallest on ties; NULL if there is none."""
+    ordered = F.array_sort(F.filter(_col(arr), lambda x: x.isNotNull()))
+    none = F.get(F.filter(ordered, lambda x: F.lit(False)), F.lit(0))
+    start = F.struct(none.alias("value"), F.lit(0).alias("run"), none.alias("best"), F.lit(0).alias("longest"))
+
+    def step(seen: Column, x: Column) -> Column:
+        run = F.when(seen["value"] == x, seen["run"] + 1).otherwise(F.lit(1))
+        return F.struct(x.alias("value"), run.alias("run"), F.when(run > seen["longest"], x).otherwise(seen["best"]).alias("best"),
+                        F.greatest(run, seen["longest"]).alias("longest"))
+
+    return F.aggregate(ordered, start, step, lambda seen: seen["best"])
